@@ -141,3 +141,75 @@ def allocate_costs(attributed: DataFrame, adv_stg: DataFrame, sal_stg: DataFrame
     pools = pool_table(attributed, adv_stg, sal_stg)
     pools = checked_broadcast(pools, pool_row_bound(adv_stg, sal_stg))
     return allocate(attributed, pools)
+
+
+def cent_allocation(attributed: DataFrame, adv_stg: DataFrame, sal_stg: DataFrame) -> DataFrame:
+    """Whole-cent shares that add up exactly to each pool's monthly amount.
+
+    Largest-remainder method per (month, pool), all in exact integer
+    arithmetic: every eligible row first gets ``floor(cents x w / W)``, then
+    the cents still missing go one each to the rows with the largest dropped
+    remainders, ties to the smaller lead id (null last).  Rows with a null
+    lead id take part.  The missing cents of a pool are fewer than its rows,
+    so a row gets at most one extra cent: it does when its rank among the
+    pool's rows is below the missing count.  Ranks come from
+    ``rank_within_groups``, which never sends a whole month to one task.
+    """
+    from salesmart.operators.ranking import rank_within_groups, row_uid
+
+    pools = pool_table(attributed, adv_stg, sal_stg)
+    pools = checked_broadcast(pools, pool_row_bound(adv_stg, sal_stg))
+    rows = row_uid(attributed).join(pools, ["sales_channel", "sourced_month"], "left")
+    for pool in POOLS:
+        weight = (F.col("activity_score") if pool.weighted else F.lit(1)).cast("long")
+        total = (F.col("weight_total") if pool.weighted else F.col("eligible_rows")).cast("long")
+        cents = (F.col(f"{pool.name}_pool_amount") * 100).cast("long")
+        eligible = cents.isNotNull() & total.isNotNull() & (total > 0)
+        rows = rows.withColumn(f"_{pool.name}_num", F.when(eligible, cents * weight))
+        rows = rows.withColumn(f"_{pool.name}_tot", F.when(eligible, total))
+        rows = rows.withColumn(f"_{pool.name}_cents", F.when(eligible, cents))
+        num, tot = F.col(f"_{pool.name}_num"), F.col(f"_{pool.name}_tot")
+        rows = rows.withColumn(f"_{pool.name}_base", F.floor(num / tot).cast("long"))
+        rows = rows.withColumn(f"_{pool.name}_rem", num - F.col(f"_{pool.name}_base") * tot)
+
+    # Missing cents per (channel, month, pool): one small aggregate, broadcast back.
+    group = ["sales_channel", "sourced_month"]
+    missing = rows.where(F.col("sourced_month").isNotNull()).groupBy(*group).agg(
+        *[
+            (F.max(f"_{p.name}_cents") - F.sum(f"_{p.name}_base")).alias(f"_{p.name}_missing")
+            for p in POOLS
+        ]
+    )
+    # The lead rows feed a ranked and an unranked branch per pool; a checkpoint
+    # (to the shared checkpoint folder) keeps each step from recomputing the last.
+    rows = rows.join(checked_broadcast(missing, pool_row_bound(adv_stg, sal_stg)), group, "left").checkpoint()
+
+    for pool in POOLS:
+        base, rem, miss = f"_{pool.name}_base", f"_{pool.name}_rem", f"_{pool.name}_missing"
+        needs_rank = F.col(base).isNotNull() & (F.col(miss) > 0)
+        ranked = rank_within_groups(
+            rows.where(needs_rank),
+            group,
+            [F.col(rem).desc(), F.col("lead_id").asc_nulls_last(), F.col("_uid").asc()],
+            out="_rank",
+        )
+        ranked = ranked.withColumn(
+            f"{pool.name}_cents", (F.col(base) + F.when(F.col("_rank") < F.col(miss), 1).otherwise(0)).cast("long")
+        ).drop("_rank")
+        rest = rows.where(~F.coalesce(needs_rank, F.lit(False))).withColumn(
+            f"{pool.name}_cents", F.coalesce(F.col(base), F.lit(0)).cast("long")
+        )
+        rows = ranked.unionByName(rest).checkpoint()
+
+    rows = rows.withColumn(
+        "total_cents", F.col("advertising_cents") + F.col("inbound_salary_cents") + F.col("outbound_salary_cents")
+    )
+    return rows.select(
+        "lead_id",
+        "sales_channel",
+        "sourced_month",
+        "advertising_cents",
+        "inbound_salary_cents",
+        "outbound_salary_cents",
+        "total_cents",
+    )

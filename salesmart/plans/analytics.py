@@ -431,3 +431,11 @@ def stratified_lead_sample(spark: SparkSession, raw_dir: str, fraction: float =
         "lead_id", "sales_channel", "sourced_month", "activity_score", "status"
     )
     return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def cac_cent_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly spend spread over lead rows in whole cents that add up exactly per pool."""
+    from salesmart.operators.allocation import cent_allocation
+
+    s = staged_tables(spark, raw_dir)
+    return cent_allocation(attribute_leads(s.leads), s.advertising, s.salary)

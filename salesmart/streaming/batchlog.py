@@ -1,0 +1,79 @@
+"""An append-only log of micro-batch outputs with exactly-once reads.
+
+A stream or an incremental job writes the output of batch ``b`` into a
+fresh folder ``data/batch=b/attempt=a`` and then a one-row marker
+``commits/batch=b/attempt=a``.  Readers take, per batch, the first committed
+attempt only.  A batch that is replayed after a crash (Structured Streaming
+replays an uncommitted epoch with the same input) writes a new attempt, so
+nothing is ever overwritten or deleted, and uncommitted or duplicate attempts
+are simply never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
+
+_PARTS = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
+_COMMIT_SCHEMA = T.StructType([T.StructField("committed", T.BooleanType())] + _PARTS)
+
+
+class BatchLog:
+    """Committed batch outputs under ``root``, all with the same ``schema``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.partition_by = partition_by
+
+    def _read(self, path: str, schema: T.StructType) -> DataFrame | None:
+        """The Parquet files under ``path``, or None while nothing has been written there."""
+        try:
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err):
+                return None
+            raise
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        """Write ``df`` as a new attempt of batch ``batch_id`` and commit it."""
+        attempt = "a" + uuid.uuid4().hex[:12]
+        suffix = f"batch={int(batch_id)}/attempt={attempt}"
+        writer = df.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(f"{self.root}/data/{suffix}")
+        marker = self.spark.createDataFrame([(True,)], "committed boolean")
+        marker.write.mode("errorifexists").parquet(f"{self.root}/commits/{suffix}")
+
+    def committed_batches(self) -> DataFrame:
+        """(batch, attempt): the first committed attempt of every committed batch."""
+        commits = self._read(f"{self.root}/commits", _COMMIT_SCHEMA)
+        if commits is None:
+            return self.spark.createDataFrame([], T.StructType(_PARTS))
+        return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self.committed_batches().where(F.col("batch") == F.lit(int(batch_id))).limit(1).count() > 0
+
+    def read(self) -> DataFrame:
+        """All committed rows with their ``batch`` number."""
+        full = T.StructType(list(self.schema.fields) + _PARTS)
+        data = self._read(f"{self.root}/data", full)
+        if data is None:
+            return self.spark.createDataFrame([], full).drop("attempt")
+        chosen = F.broadcast(self.committed_batches())
+        return data.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch") -> DataFrame:
+    """For every key (null a value), the row written by the latest batch."""
+    values = [c for c in df.columns if c not in keys and c != batch_col]
+    packed = F.struct(*[F.col(c) for c in values])
+    agg = df.groupBy(*keys).agg(F.max_by(packed, F.col(batch_col)).alias("_v"))
+    return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
