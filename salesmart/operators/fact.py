@@ -102,6 +102,18 @@ def attach_opportunities(leads: DataFrame, opportunities_stg: DataFrame, key: st
     return joined.unionByName(padded)
 
 
+def assemble_fact(
+    features: DataFrame, opportunities_stg: DataFrame, adv_stg: DataFrame, sal_stg: DataFrame
+) -> DataFrame:
+    """Cost shares and opportunity columns for lead rows that already carry their features.
+
+    The cost denominators come from ``features`` itself, so it must hold every
+    lead row of each sourced month it contains.
+    """
+    costed = allocate_costs(features, adv_stg, sal_stg)
+    return attach_opportunities(costed, opportunities_stg).select(*FACT_COLUMNS)
+
+
 def build_fact(
     leads_stg: DataFrame,
     opportunities_stg: DataFrame,
@@ -110,6 +122,4 @@ def build_fact(
     skip_nulls: bool = False,
 ) -> DataFrame:
     """Assemble the 37-column fact from the four staged tables."""
-    features = lead_features(leads_stg, skip_nulls)
-    costed = allocate_costs(features, adv_stg, sal_stg)
-    return attach_opportunities(costed, opportunities_stg).select(*FACT_COLUMNS)
+    return assemble_fact(lead_features(leads_stg, skip_nulls), opportunities_stg, adv_stg, sal_stg)

@@ -439,3 +439,53 @@ def cac_cent_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
     s = staged_tables(spark, raw_dir)
     return cent_allocation(attribute_leads(s.leads), s.advertising, s.salary)
+
+
+# ---------------------------------------------------------------- learned scores
+
+
+def _save_model_and_figures(spark: SparkSession, raw_dir: str, name: str, model, figures: dict) -> None:
+    from salesmart.sources.store import new_version_path
+
+    base = store_dir(spark, raw_dir)
+    model.write().save(new_version_path(base, f"{name}_model"))
+    rows = [(k, float(v)) for k, v in figures.items()]
+    materialize_full_refresh(spark.createDataFrame(rows, "figure string, value double"), f"{name}_quality", base)
+
+
+def lead_win_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Probability that a lead's deal is won, learned from closed deals; model and hold-out figures kept."""
+    from salesmart.operators.models import win_propensity
+
+    result = win_propensity(lead_fact(spark, raw_dir))
+    _save_model_and_figures(
+        spark,
+        raw_dir,
+        "lead_win_propensity",
+        result.model,
+        {
+            "holdout_auc": result.holdout_auc,
+            "holdout_mean_probability": result.holdout_mean_probability,
+            "holdout_won_share": result.holdout_won_share,
+        },
+    )
+    return result.scores
+
+
+def predicted_sales_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Predicted monthly sales and account value filled in for leads that lack them."""
+    from salesmart.operators.models import impute_predicted_sales
+
+    leads = with_list_segments(attribute_leads(stage_leads(spark, raw_dir)))
+    result = impute_predicted_sales(leads)
+    _save_model_and_figures(
+        spark,
+        raw_dir,
+        "predicted_sales_imputation",
+        result.model,
+        {
+            "holdout_median_abs_error": result.holdout_median_abs_error,
+            "baseline_median_abs_error": result.baseline_median_abs_error,
+        },
+    )
+    return result.imputed
