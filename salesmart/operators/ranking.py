@@ -44,6 +44,9 @@ def rank_within_groups(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
     )
+    # Numbered rows are read twice (counts and final join); a re-run of the
+    # range shuffle could sample other bounds, so they are materialized once.
+    pos = pos.checkpoint()
     stats = pos.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_local").alias("_first")
     )
