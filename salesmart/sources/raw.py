@@ -86,13 +86,33 @@ def table_path(raw_dir: str, name: str) -> str:
     return f"{raw_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry the per-row cleaning work; the expense sheets are a few rows.
+ROW_TABLES = (LEADS, OPPORTUNITIES)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Rebalance an input that arrives in fewer splits than the session has cores.
+
+    A raw export written as one large row group is read by a single task, and
+    all the text cleaning would run on one core.  When the scan has fewer
+    partitions than ``min_partitions`` (default: the session's parallelism),
+    the rows are redistributed once, right after the scan, so the cleaning
+    runs on every core.  On a big table the scan already has many splits and
+    this is a no-op.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """Scan one raw table with its declared schema.
 
     Column pruning and filter pushdown reach the Parquet scan because the
-    result is a plain relation; callers select only what they need.
+    result is a plain relation; callers select only what they need.  Lead and
+    opportunity scans are rebalanced when they arrive in too few splits.
     """
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(raw_dir, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(raw_dir, name))
+    return spread(df) if name in ROW_TABLES else df
 
 
 def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
