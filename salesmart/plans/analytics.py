@@ -489,3 +489,148 @@ def predicted_sales_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
         },
     )
     return result.imputed
+
+
+# ---------------------------------------------------------------- composite operators on the whole tables
+
+
+def repair_century_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw form, demo-set and close date texts with their repaired dates."""
+    t = raw.read_raw_tables(spark, raw_dir)
+    leads = t[raw.LEADS].select(
+        F.lit("leads").alias("source_table"), F.trim("lead_id").alias("record_id"),
+        F.lit("form_submission_date").alias("source_column"), F.col("form_submission_date").alias("raw_value"),
+    )
+    parts = [leads]
+    for col in ("demo_set_date", "close_date"):
+        parts.append(
+            t[raw.OPPORTUNITIES].select(
+                F.lit("opportunities").alias("source_table"), F.trim("opportunity_id").alias("record_id"),
+                F.lit(col).alias("source_column"), F.col(col).alias("raw_value"),
+            )
+        )
+    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rows.withColumn("repaired_date", repaired_date("raw_value"))
+
+
+def clean_money_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every raw money text of the four tables with its comma-decimal amount."""
+    t = raw.read_raw_tables(spark, raw_dir)
+    parts = [
+        t[raw.LEADS].select(F.lit("leads").alias("source_table"), F.trim("lead_id").alias("record_id"),
+                            F.lit("predicted_sales_with_owner").alias("source_column"),
+                            F.col("predicted_sales_with_owner").alias("raw_value")),
+        t[raw.EXPENSES_ADVERTISING].select(F.lit("expenses_advertising").alias("source_table"),
+                                           F.col("month").alias("record_id"), F.lit("advertising").alias("source_column"),
+                                           F.col("advertising").alias("raw_value")),
+    ]
+    for col in ("outbound_sales_team", "inbound_sales_team"):
+        parts.append(t[raw.EXPENSES_SALARY].select(
+            F.lit("expenses_salary_and_commissions").alias("source_table"), F.col("month").alias("record_id"),
+            F.lit(col).alias("source_column"), F.col(col).alias("raw_value")))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.withColumn("amount", money_amount("raw_value"))
+
+
+def extract_currency_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Currency label of every staged monthly spend pool."""
+    return expenses_long(spark, raw_dir).select("month", "pool", "currency")
+
+
+def normalize_month_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Month labels of both expense sheets read as first-of-month dates."""
+    t = raw.read_raw_tables(spark, raw_dir)
+    labels = t[raw.EXPENSES_ADVERTISING].select(F.lit("expenses_advertising").alias("source_table"), "month").unionByName(
+        t[raw.EXPENSES_SALARY].select(F.lit("expenses_salary_and_commissions").alias("source_table"), "month")
+    )
+    return labels.select("source_table", F.col("month").alias("label"), month_start("month").alias("month"))
+
+
+def explode_list_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All three bridge tables in one long table: list name, row key, lead id, value."""
+    leads = stage_leads(spark, raw_dir)
+    parts = [
+        B.build_bridge(leads, b).select(
+            F.lit(b.list_name).alias("list_name"), F.col(b.key_column).alias("row_key"), "lead_id",
+            F.col(b.value_column).alias("value"),
+        )
+        for b in B.BRIDGES
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def count_list_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distinct item counts of the three list texts per staged lead row."""
+    return lead_list_segments(spark, raw_dir).select(
+        "lead_id", "marketplaces_count", "online_ordering_count", "cuisine_types_count"
+    )
+
+
+def segment_by_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Marketplace and online-ordering segments ('1', '>1', 'None') per staged lead row."""
+    return lead_list_segments(spark, raw_dir).select(
+        "lead_id", "marketplaces_count", "marketplaces_segment", "online_ordering_count", "online_ordering_segment"
+    )
+
+
+def segment_by_bands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Location-count band per staged lead row."""
+    return lead_list_segments(spark, raw_dir).select("lead_id", "location_count", "location_count_segment")
+
+
+def attribute_channel(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales channel of every staged lead row."""
+    return lead_sourcing_attribution(spark, raw_dir).select("lead_id", "form_submission_date", "sales_channel")
+
+
+def attribute_sourced_month(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """First outbound touch and sourced month of every staged lead row."""
+    return lead_sourcing_attribution(spark, raw_dir).select(
+        "lead_id", "sales_channel", "outbound_activity_ts", "sourced_month"
+    )
+
+
+def score_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Activity score (calls + texts + emails, null as 0) of every staged lead row."""
+    return lead_sourcing_attribution(spark, raw_dir).select("lead_id", "activity_score")
+
+
+def value_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Annual account value of every staged lead row from its predicted monthly sales."""
+    from salesmart.operators.features import account_value
+
+    return stage_leads(spark, raw_dir).select(
+        "lead_id", "predicted_sales_with_owner_amount", account_value().alias("annual_account_value")
+    )
+
+
+def allocate_equal(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Advertising share of every lead row: the month's spend split equally over its inbound rows."""
+    return _allocation(spark, raw_dir).select("lead_id", "sales_channel", "sourced_month", "advertising_cac")
+
+
+def allocate_weighted(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Inbound and outbound salary shares of every lead row, weighted by activity score."""
+    return _allocation(spark, raw_dir).select(
+        "lead_id", "sales_channel", "sourced_month", "activity_score", "inbound_salary_cac", "outbound_salary_cac"
+    )
+
+
+def total_acquisition_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The three shares and their total per lead row."""
+    return cac_allocation(spark, raw_dir)
+
+
+def find_duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Trimmed opportunity ids held by more than one cleaned raw row (before duplicates are removed)."""
+    from salesmart.operators.staging import clean_opportunities
+
+    return Q.find_duplicate_keys(clean_opportunities(raw.read_raw(spark, raw_dir, raw.OPPORTUNITIES)), ["opportunity_id"])
+
+
+def funnel_return_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Outbound-only display report per sourced month, widened with every total."""
+    fact = lead_fact(spark, raw_dir)
+    return funnel.funnel_report(fact, ("sales_channel", "sourced_month"), "Outbound", funnel.WIDE_REPORT_COLUMNS)
