@@ -105,8 +105,9 @@ def checked_broadcast(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_
 
 
 def pool_row_bound(adv_stg: DataFrame, sal_stg: DataFrame) -> int:
-    """Upper bound of the pool table's rows: two channels per expense row."""
-    return 2 * (adv_stg.count() + sal_stg.count())
+    """Upper bound of the pool table's rows: two channels per expense row (one small job)."""
+    rows = adv_stg.select(F.lit(1).alias("_r")).unionByName(sal_stg.select(F.lit(1).alias("_r")))
+    return 2 * rows.count()
 
 
 def share(amount: Column, weight: Column, total: Column) -> Column:

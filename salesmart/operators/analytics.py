@@ -254,9 +254,15 @@ def top_values(names: DataFrame, value_name: str, k: int = 10) -> DataFrame:
 
 
 def lost_reason_breakdown(opps_stg: DataFrame) -> DataFrame:
+    """Lost rows per reason and their share of all lost rows.
+
+    The denominator is one scalar count, so the per-reason rows are never
+    gathered into a single task, however many distinct reasons are typed.
+    """
     lost = opps_stg.where(F.col("stage_name") == F.lit(LOST))
     counts = lost.groupBy("lost_reason_c").agg(F.count(F.lit(1)).alias("lost_rows"))
-    return counts.withColumn("share", F.col("lost_rows") / F.sum("lost_rows").over(Window.partitionBy()))
+    total = lost.count()
+    return counts.withColumn("share", F.col("lost_rows") / F.lit(total) if total else F.lit(None).cast("double"))
 
 
 def sales_cycle_by_stage(opps_stg: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ mart folder (see ``salesmart.sources.store``) and return the stored rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -173,25 +174,37 @@ def refresh_mart_into(spark: SparkSession, raw_dir: str, mart_dir: str) -> DataF
     same objects and counts.
     """
     tables = raw.read_raw_tables(spark, raw_dir)
-    counts: list[tuple[str, str, int]] = []
+    counts: dict[str, tuple[str, str, int]] = {}
 
     def store(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
         stored = materialize_full_refresh(df, name, mart_dir, partition_by)
-        counts.append((name, "table", stored.count()))
+        counts[name] = (name, "table", stored.count())
         return stored
 
-    leads_stg = store(staging.stage_leads(tables[raw.LEADS]), "leads_stg")
-    opps_stg = store(staging.stage_opportunities(tables[raw.OPPORTUNITIES]), "opportunities_stg")
-    adv_stg = store(staging.stage_expenses_advertising(tables[raw.EXPENSES_ADVERTISING]), "expenses_advertising_stg")
-    sal_stg = store(staging.stage_expenses_salary(tables[raw.EXPENSES_SALARY]), "expenses_salary_commissions_stg")
-    for bridge in B.BRIDGES:
-        store(B.build_bridge(leads_stg, bridge), bridge.table)
-    fact = store(
-        fact_ops.build_fact(leads_stg, opps_stg, adv_stg, sal_stg), "f_lead_opportunity", partition_by="sourced_month"
+    def in_parallel(*steps):
+        # Independent writes run as concurrent Spark jobs, so small stages share the cores.
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            return [f.result() for f in [pool.submit(step) for step in steps]]
+
+    leads_stg, opps_stg, adv_stg, sal_stg = in_parallel(
+        lambda: store(staging.stage_leads(tables[raw.LEADS]), "leads_stg"),
+        lambda: store(staging.stage_opportunities(tables[raw.OPPORTUNITIES]), "opportunities_stg"),
+        lambda: store(staging.stage_expenses_advertising(tables[raw.EXPENSES_ADVERTISING]), "expenses_advertising_stg"),
+        lambda: store(staging.stage_expenses_salary(tables[raw.EXPENSES_SALARY]), "expenses_salary_commissions_stg"),
+    )
+    results = in_parallel(
+        *[lambda b=b: store(B.build_bridge(leads_stg, b), b.table) for b in B.BRIDGES],
+        lambda: store(
+            fact_ops.build_fact(leads_stg, opps_stg, adv_stg, sal_stg), "f_lead_opportunity", partition_by="sourced_month"
+        ),
     )
-    for view in REPORT_VIEWS:
-        counts.append((view, "view", report_view(fact, view).count()))
-    return spark.createDataFrame(counts, _REFRESH_SCHEMA)
+    fact = results[-1]
+    views = {view: report_view(fact, view) for view in REPORT_VIEWS}
+    view_counts = in_parallel(*[lambda v=v: (v, "view", views[v].count()) for v in views])
+    order = ["leads_stg", "opportunities_stg", "expenses_advertising_stg", "expenses_salary_commissions_stg"]
+    order += [b.table for b in B.BRIDGES] + ["f_lead_opportunity"]
+    rows = [counts[name] for name in order] + view_counts
+    return spark.createDataFrame(rows, _REFRESH_SCHEMA)
 
 
 def refresh_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
