@@ -8,9 +8,10 @@ import decimal
 import duckdb
 import pytest
 
-from salesmart.plans import analytics, mart
+from salesmart.plans import analytics, mart, primitives
 from salesmart.plans.analytics_sql import ORACLE_SQL as ANALYTICS_SQL
 from salesmart.plans.mart_sql import ORACLE_SQL as MART_SQL
+from salesmart.plans.primitives_sql import ORACLE_SQL as PRIMITIVES_SQL
 
 RAW = ["leads", "opportunities", "expenses_advertising", "expenses_salary_and_commissions"]
 
@@ -34,6 +35,29 @@ QUERIES = {
 QUERIES.update({name: getattr(analytics, name) for name in ANALYTICS_SQL})
 SQL = {**MART_SQL, **ANALYTICS_SQL}
 
+# Jobs that share their SQL with a model, or whose function name differs from the job name.
+SINGLE_JOBS = {
+    "leads_stg": mart.stage_leads_stored,
+    "materialize_full_refresh": mart.stage_leads_stored,
+    "opportunities_stg": mart.stage_opportunities,
+    "publish_view": primitives.publish_view_job,
+    "read_back": primitives.read_back_job,
+    "expenses_advertising_stg": mart.stage_expenses_advertising,
+    "expenses_salary_commissions_stg": mart.stage_expenses_salary,
+    "lead_cuisines_stg": mart.bridge_lead_cuisines,
+    "lead_marketplaces_stg": mart.bridge_lead_marketplaces,
+    "lead_online_ordering_stg": mart.bridge_lead_online_ordering,
+    "f_lead_opportunity": mart.build_lead_opportunity_fact_stored,
+    "channel_return_v": mart.report_channel_return,
+    "format_report": mart.report_channel_return,
+    "location_count_return_v": mart.report_location_count_return,
+    "marketplaces_count_return_v": mart.report_marketplaces_count_return,
+    "online_ordering_return_v": mart.report_online_ordering_return,
+}
+for _name in PRIMITIVES_SQL:
+    if _name not in SINGLE_JOBS:
+        SINGLE_JOBS[_name] = getattr(primitives, _name, None) or getattr(analytics, _name)
+
 
 def _norm(v):
     if isinstance(v, float):
@@ -66,3 +90,11 @@ def test_matches_reference_sql(spark, request, name, which):
     rel = _duck(folder).execute(SQL[name])
     assert [d[0] for d in rel.description] == df.columns
     assert _bag(df.collect()) == _bag(rel.fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(PRIMITIVES_SQL))
+def test_single_jobs_match_reference_sql_on_odd_rows(spark, odd_dir, name):
+    df = SINGLE_JOBS[name](spark, odd_dir)
+    rel = _duck(odd_dir).execute(PRIMITIVES_SQL[name])
+    assert [d[0] for d in rel.description] == df.columns
+    assert _bag(df.collect()) == _bag(rel.fetchall())
