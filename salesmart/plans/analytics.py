@@ -12,16 +12,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions.cleaning import money_amount, month_start, repaired_date
+from salesmart.functions.lists import normalized_name
 from salesmart.operators import analytics as A
 from salesmart.operators import bridges as B
 from salesmart.operators import funnel
 from salesmart.operators import quality as Q
-from salesmart.operators.allocation import allocate_costs
-from salesmart.operators.features import attribute_leads, with_list_segments
+from salesmart.operators.allocation import allocate_costs, cent_allocation
+from salesmart.operators.features import account_value, attribute_leads, with_list_segments
 from salesmart.operators.graph import min_label_components
+from salesmart.operators.models import impute_predicted_sales, win_propensity
+from salesmart.operators.staging import clean_opportunities
 from salesmart.plans.mart import fact_from, lead_fact, stage_leads, staged_tables
 from salesmart.sources import raw
-from salesmart.sources.store import materialize_full_refresh, store_dir
+from salesmart.sources.store import materialize_full_refresh, new_version_path, store_dir
 
 # ---------------------------------------------------------------- attribution and cost
 
@@ -212,8 +215,6 @@ def cuisine_pair_cooccurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
 def approx_top_cuisines(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
     """The ten most listed cuisines with their bridge row counts."""
     bridge = B.build_bridge(stage_leads(spark, raw_dir), B.CUISINES)
-    from salesmart.functions.lists import normalized_name
-
     names = bridge.select(normalized_name("cuisine").alias("name")).where(F.col("name").isNotNull())
     return A.top_values(names, "cuisine", k)
 
@@ -435,8 +436,6 @@ def stratified_lead_sample(spark: SparkSession, raw_dir: str, fraction: float =
 
 def cac_cent_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly spend spread over lead rows in whole cents that add up exactly per pool."""
-    from salesmart.operators.allocation import cent_allocation
-
     s = staged_tables(spark, raw_dir)
     return cent_allocation(attribute_leads(s.leads), s.advertising, s.salary)
 
@@ -445,8 +444,6 @@ def cac_cent_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _save_model_and_figures(spark: SparkSession, raw_dir: str, name: str, model, figures: dict) -> None:
-    from salesmart.sources.store import new_version_path
-
     base = store_dir(spark, raw_dir)
     model.write().save(new_version_path(base, f"{name}_model"))
     rows = [(k, float(v)) for k, v in figures.items()]
@@ -455,8 +452,6 @@ def _save_model_and_figures(spark: SparkSession, raw_dir: str, name: str, model,
 
 def lead_win_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Probability that a lead's deal is won, learned from closed deals; model and hold-out figures kept."""
-    from salesmart.operators.models import win_propensity
-
     result = win_propensity(lead_fact(spark, raw_dir))
     _save_model_and_figures(
         spark,
@@ -474,8 +469,6 @@ def lead_win_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def predicted_sales_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Predicted monthly sales and account value filled in for leads that lack them."""
-    from salesmart.operators.models import impute_predicted_sales
-
     leads = with_list_segments(attribute_leads(stage_leads(spark, raw_dir)))
     result = impute_predicted_sales(leads)
     _save_model_and_figures(
@@ -599,8 +592,6 @@ def score_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def value_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Annual account value of every staged lead row from its predicted monthly sales."""
-    from salesmart.operators.features import account_value
-
     return stage_leads(spark, raw_dir).select(
         "lead_id", "predicted_sales_with_owner_amount", account_value().alias("annual_account_value")
     )
@@ -625,8 +616,6 @@ def total_acquisition_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def find_duplicate_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Trimmed opportunity ids held by more than one cleaned raw row (before duplicates are removed)."""
-    from salesmart.operators.staging import clean_opportunities
-
     return Q.find_duplicate_keys(clean_opportunities(raw.read_raw(spark, raw_dir, raw.OPPORTUNITIES)), ["opportunity_id"])
 
 

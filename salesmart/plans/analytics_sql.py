@@ -8,7 +8,7 @@ tests.
 
 from __future__ import annotations
 
-from salesmart.plans.mart_sql import MART_CTES, _list_count
+from salesmart.plans.mart_sql import _BASE, MART_CTES, _list_count
 
 _W = MART_CTES
 
@@ -74,12 +74,10 @@ def _rate(num: str, den: str) -> str:
 
 
 def _base():
-    from salesmart.plans.mart_sql import _BASE
-
     return _BASE.strip()
 
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "lead_sourcing_attribution": _with(
         "",
         """SELECT lead_id, sales_channel, form_submission_date, outbound_activity_ts, inbound_month, outbound_month,

@@ -268,8 +268,8 @@ REPORT_ONLINE_ORDERING_RETURN_SQL = _report_sql(["sales_channel", "online_orderi
 REPORT_RETURN_BY_SOURCED_MONTH_SQL = _report_sql(["sales_channel", "sourced_month"], None)
 REPORT_RETURN_BY_HEARD_ABOUT_SQL = _report_sql(["sales_channel", "how_did_you_hear_about_us_c"], None)
 
-# query name -> reference SQL
-ORACLE_SQL = {
+# Job name -> reference SQL.
+REFERENCE_SQL = {
     "stage_leads": STAGE_LEADS_SQL,
     "stage_opportunities": STAGE_OPPORTUNITIES_SQL,
     "stage_expenses_advertising": STAGE_EXPENSES_ADVERTISING_SQL,

@@ -17,7 +17,8 @@ from salesmart.functions.formatting import count_percent, format_count, format_m
 from salesmart.operators import funnel
 from salesmart.operators.allocation import allocate_costs, checked_broadcast
 from salesmart.operators.fact import attach_opportunities
-from salesmart.operators.features import attribute_leads, with_list_segments
+from salesmart.operators.features import account_value, attribute_leads, with_list_segments
+from salesmart.operators.staging import clean_opportunities
 from salesmart.plans.mart import lead_fact, stage_leads, staged_tables
 from salesmart.sources import raw
 from salesmart.sources.store import publish_view, read_back
@@ -170,10 +171,11 @@ def join_left_chain(spark: SparkSession, raw_dir: str) -> DataFrame:
     s = staged_tables(spark, raw_dir)
     shares = allocate_costs(attribute_leads(s.leads), s.advertising, s.salary).where(F.col("lead_id").isNotNull())
     ids = s.leads.select("lead_id").where(F.col("lead_id").isNotNull()).distinct()
+    parts = ("advertising_cac", "inbound_salary_cac", "outbound_salary_cac")
+    per_lead = shares.groupBy("lead_id").agg(*[F.sum(p).alias(p) for p in parts])
     out = ids
-    for part in ("advertising_cac", "inbound_salary_cac", "outbound_salary_cac"):
-        per_lead = shares.groupBy("lead_id").agg(F.sum(part).alias(part))
-        out = out.join(per_lead, "lead_id", "left")
+    for part in parts:
+        out = out.join(per_lead.select("lead_id", part), "lead_id", "left")
     return out
 
 
@@ -188,8 +190,6 @@ def join_lateral_flatten(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Cleaned opportunity rows with whole-row duplicates removed."""
-    from salesmart.operators.staging import clean_opportunities
-
     return clean_opportunities(raw.read_raw(spark, raw_dir, raw.OPPORTUNITIES)).distinct()
 
 
@@ -413,8 +413,6 @@ def fn_nullif(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def fn_arithmetic(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Activity score (integer sum) and annual account value (exact decimal arithmetic) per lead row."""
-    from salesmart.operators.features import account_value
-
     return _attributed(spark, raw_dir).select(
         "lead_id", "activity_score", "predicted_sales_with_owner_amount",
         account_value().alias("annual_account_value"),

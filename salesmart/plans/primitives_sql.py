@@ -6,7 +6,7 @@ independently of the Spark code, and the tests compare the two.
 
 from __future__ import annotations
 
-from salesmart.plans.mart_sql import MART_CTES, ORACLE_SQL as MART_SQL, _amount, _month, _list_count
+from salesmart.plans.mart_sql import MART_CTES, REFERENCE_SQL as MART_SQL, _amount, _month, _list_count
 
 _TRIM_ID = "trim(lead_id, ' ')"
 _BARE = "regexp_replace({c}, '[\\[\\]'']', '', 'g')"
@@ -21,7 +21,7 @@ _TOKENS = "tokens AS (SELECT lead_id, unnest(string_split(cuisine_types_json, ',
 _INBOUND_MONTHS = "inb AS (SELECT lead_id, inbound_month, activity_score FROM attributed2 WHERE sales_channel = 'Inbound')"
 _WON_LTV = "CASE WHEN stage_name = 'Closed Won' THEN annual_account_value ELSE 0 END"
 
-ORACLE_SQL: dict[str, str] = {
+REFERENCE_SQL: dict[str, str] = {
     "scan_table": "SELECT * FROM leads",
     "project_rename": f"""SELECT {_TRIM_ID} AS lead_id, first_sales_call_date AS first_sales_call_ts,
        first_text_sent_date AS first_text_sent_ts, first_meeting_booked_date AS first_meeting_booked_ts,
@@ -182,20 +182,20 @@ GROUP BY 1 HAVING count(*) > 1""",
 }
 
 # The same SQL under the names of the models and operators that share a job.
-ORACLE_SQL["leads_stg"] = MART_SQL["stage_leads"]
-ORACLE_SQL["materialize_full_refresh"] = MART_SQL["stage_leads"]
-ORACLE_SQL["opportunities_stg"] = MART_SQL["stage_opportunities"]
-ORACLE_SQL["distinct_rows"] = MART_SQL["stage_opportunities"]
-ORACLE_SQL["publish_view"] = MART_SQL["stage_opportunities"]
-ORACLE_SQL["expenses_advertising_stg"] = MART_SQL["stage_expenses_advertising"]
-ORACLE_SQL["expenses_salary_commissions_stg"] = MART_SQL["stage_expenses_salary"]
-ORACLE_SQL["lead_cuisines_stg"] = MART_SQL["bridge_lead_cuisines"]
-ORACLE_SQL["lead_marketplaces_stg"] = MART_SQL["bridge_lead_marketplaces"]
-ORACLE_SQL["lead_online_ordering_stg"] = MART_SQL["bridge_lead_online_ordering"]
-ORACLE_SQL["f_lead_opportunity"] = MART_SQL["build_lead_opportunity_fact"]
-ORACLE_SQL["channel_return_v"] = MART_SQL["report_channel_return"]
-ORACLE_SQL["format_report"] = MART_SQL["report_channel_return"]
-ORACLE_SQL["read_back"] = MART_SQL["report_channel_return"]
-ORACLE_SQL["location_count_return_v"] = MART_SQL["report_location_count_return"]
-ORACLE_SQL["marketplaces_count_return_v"] = MART_SQL["report_marketplaces_count_return"]
-ORACLE_SQL["online_ordering_return_v"] = MART_SQL["report_online_ordering_return"]
+REFERENCE_SQL["leads_stg"] = MART_SQL["stage_leads"]
+REFERENCE_SQL["materialize_full_refresh"] = MART_SQL["stage_leads"]
+REFERENCE_SQL["opportunities_stg"] = MART_SQL["stage_opportunities"]
+REFERENCE_SQL["distinct_rows"] = MART_SQL["stage_opportunities"]
+REFERENCE_SQL["publish_view"] = MART_SQL["stage_opportunities"]
+REFERENCE_SQL["expenses_advertising_stg"] = MART_SQL["stage_expenses_advertising"]
+REFERENCE_SQL["expenses_salary_commissions_stg"] = MART_SQL["stage_expenses_salary"]
+REFERENCE_SQL["lead_cuisines_stg"] = MART_SQL["bridge_lead_cuisines"]
+REFERENCE_SQL["lead_marketplaces_stg"] = MART_SQL["bridge_lead_marketplaces"]
+REFERENCE_SQL["lead_online_ordering_stg"] = MART_SQL["bridge_lead_online_ordering"]
+REFERENCE_SQL["f_lead_opportunity"] = MART_SQL["build_lead_opportunity_fact"]
+REFERENCE_SQL["channel_return_v"] = MART_SQL["report_channel_return"]
+REFERENCE_SQL["format_report"] = MART_SQL["report_channel_return"]
+REFERENCE_SQL["read_back"] = MART_SQL["report_channel_return"]
+REFERENCE_SQL["location_count_return_v"] = MART_SQL["report_location_count_return"]
+REFERENCE_SQL["marketplaces_count_return_v"] = MART_SQL["report_marketplaces_count_return"]
+REFERENCE_SQL["online_ordering_return_v"] = MART_SQL["report_online_ordering_return"]

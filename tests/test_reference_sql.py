@@ -9,9 +9,9 @@ import duckdb
 import pytest
 
 from salesmart.plans import analytics, mart, primitives
-from salesmart.plans.analytics_sql import ORACLE_SQL as ANALYTICS_SQL
-from salesmart.plans.mart_sql import ORACLE_SQL as MART_SQL
-from salesmart.plans.primitives_sql import ORACLE_SQL as PRIMITIVES_SQL
+from salesmart.plans.analytics_sql import REFERENCE_SQL as ANALYTICS_SQL
+from salesmart.plans.mart_sql import REFERENCE_SQL as MART_SQL
+from salesmart.plans.primitives_sql import REFERENCE_SQL as PRIMITIVES_SQL
 
 RAW = ["leads", "opportunities", "expenses_advertising", "expenses_salary_and_commissions"]
 
