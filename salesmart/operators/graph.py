@@ -29,23 +29,20 @@ def min_label_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     both = both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
     labels = nodes.groupBy("node").agg(F.min("label").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+        offered = (
+            both.join(labels.withColumnRenamed("node", "src"), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("label").alias("_offered"))
         )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("l"), "node")
-            .where(~F.col("u.label").eqNullSafe(F.col("l.label")))
-            .limit(1)
-            .count()
-        )
-        labels = updated
+        step = labels.join(offered, "node", "left")
+        better = F.col("_offered").isNotNull() & (F.col("label").isNull() | (F.col("_offered") < F.col("label")))
+        step = step.select(
+            "node",
+            F.when(better, F.col("_offered")).otherwise(F.col("label")).alias("label"),
+            better.alias("_changed"),
+        ).checkpoint()
+        changed = step.where(F.col("_changed")).limit(1).count()
+        labels = step.drop("_changed")
         if changed == 0:
             break
     return labels
