@@ -53,6 +53,10 @@ POOLS = (
     Pool("outbound_salary", OUTBOUND, "outbound_amount", weighted=True),
 )
 
+# Pools ranked together when whole cents are handed out: each pass holds pools
+# of different channels only.
+RANKING_PASSES = (("advertising",), ("inbound_salary", "outbound_salary"))
+
 
 def monthly_amounts(adv_stg: DataFrame, sal_stg: DataFrame) -> DataFrame:
     """One row per expense month with the three pool amounts (null where a sheet lacks it).
@@ -184,22 +188,30 @@ def cent_allocation(attributed: DataFrame, adv_stg: DataFrame, sal_stg: DataFram
     # (to the shared checkpoint folder) keeps each step from recomputing the last.
     rows = rows.join(checked_broadcast(missing, pool_row_bound(adv_stg, sal_stg)), group, "left").checkpoint()
 
-    for pool in POOLS:
-        base, rem, miss = f"_{pool.name}_base", f"_{pool.name}_rem", f"_{pool.name}_missing"
-        needs_rank = F.col(base).isNotNull() & (F.col(miss) > 0)
+    # Pools over disjoint channels never share a (channel, month) group, so the
+    # two salary pools are ranked in one pass: two passes rank all three pools.
+    for names in RANKING_PASSES:
+        rows = (
+            rows.withColumn("_p_base", F.coalesce(*[F.col(f"_{n}_base") for n in names]))
+            .withColumn("_p_rem", F.coalesce(*[F.col(f"_{n}_rem") for n in names]))
+            .withColumn(
+                "_p_miss",
+                F.coalesce(*[F.when(F.col(f"_{n}_base").isNotNull(), F.col(f"_{n}_missing")) for n in names]),
+            )
+        )
+        needs_rank = F.col("_p_base").isNotNull() & (F.col("_p_miss") > 0)
         ranked = rank_within_groups(
             rows.where(needs_rank),
             group,
-            [F.col(rem).desc(), F.col("lead_id").asc_nulls_last(), F.col("_uid").asc()],
+            [F.col("_p_rem").desc(), F.col("lead_id").asc_nulls_last(), F.col("_uid").asc()],
             out="_rank",
         )
-        ranked = ranked.withColumn(
-            f"{pool.name}_cents", (F.col(base) + F.when(F.col("_rank") < F.col(miss), 1).otherwise(0)).cast("long")
-        ).drop("_rank")
-        rest = rows.where(~F.coalesce(needs_rank, F.lit(False))).withColumn(
-            f"{pool.name}_cents", F.coalesce(F.col(base), F.lit(0)).cast("long")
-        )
-        rows = ranked.unionByName(rest).checkpoint()
+        ranked = ranked.withColumn("_extra", F.when(F.col("_rank") < F.col("_p_miss"), 1).otherwise(0)).drop("_rank")
+        rest = rows.where(~F.coalesce(needs_rank, F.lit(False))).withColumn("_extra", F.lit(0))
+        rows = ranked.unionByName(rest)
+        for n in names:
+            rows = rows.withColumn(f"{n}_cents", F.coalesce(F.col(f"_{n}_base") + F.col("_extra"), F.lit(0)).cast("long"))
+        rows = rows.drop("_p_base", "_p_rem", "_p_miss", "_extra").checkpoint()
 
     rows = rows.withColumn(
         "total_cents", F.col("advertising_cents") + F.col("inbound_salary_cents") + F.col("outbound_salary_cents")
