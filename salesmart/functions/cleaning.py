@@ -1,8 +1,10 @@
 """Column expressions that read the text dates, months and amounts of the raw exports.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation.  Unreadable text becomes null (``try_cast`` / ``try_to_date``)
-instead of failing the whole job; `quarantine_unreadable_values` lists it.
+code generation.  By default unreadable text becomes null (``try_cast`` /
+``try_to_date``) instead of failing the whole job, and the quarantine job
+lists it; ``on_error="raise"`` uses the strict ANSI casts instead, so a bad
+export stops the job with the offending value in the error.
 """
 
 from __future__ import annotations
@@ -30,9 +32,17 @@ def repaired_date_text(c: str | Column) -> Column:
     return F.when(text.rlike("^00[0-9]{2}"), F.regexp_replace(text, "^00", "20")).otherwise(text)
 
 
-def repaired_date(c: str | Column) -> Column:
+def _read_as(value: Column, type_name: str, on_error: str) -> Column:
+    if on_error == "raise":
+        return value.cast(type_name)
+    if on_error == "null":
+        return value.try_cast(type_name)
+    raise ValueError(f"on_error must be 'null' or 'raise', not {on_error!r}")
+
+
+def repaired_date(c: str | Column, on_error: str = "null") -> Column:
     """Repair the century, then read the text as a ``yyyy-mm-dd`` date; null if unreadable."""
-    return repaired_date_text(c).try_cast("date")
+    return _read_as(repaired_date_text(c), "date", on_error)
 
 
 def money_digits(c: str | Column) -> Column:
@@ -40,13 +50,13 @@ def money_digits(c: str | Column) -> Column:
     return F.replace(F.regexp_replace(_col(c), "[^0-9,]", ""), F.lit(","), F.lit("."))
 
 
-def money_amount(c: str | Column) -> Column:
+def money_amount(c: str | Column, on_error: str = "null") -> Column:
     """Comma-decimal money text as ``decimal(18,2)``, rounded half up; null if unreadable.
 
     ``US$ 55 779,40`` gives 55779.40, ``1.234,56`` gives 1234.56 and the
     point-decimal ``1234.56`` gives 123456.00 (points are grouping marks).
     """
-    return money_digits(c).try_cast(MONEY_TYPE)
+    return _read_as(money_digits(c), MONEY_TYPE, on_error)
 
 
 def currency_label(c: str | Column) -> Column:
@@ -54,6 +64,8 @@ def currency_label(c: str | Column) -> Column:
     return F.trim(F.regexp_replace(_col(c), "[0-9,]", ""))
 
 
-def month_start(c: str | Column) -> Column:
+def month_start(c: str | Column, on_error: str = "null") -> Column:
     """``Mon-yy`` label (any case) as the first day of that month, years 2000-2099; else null."""
+    if on_error == "raise":
+        return F.to_date(_col(c), MONTH_LABEL_PATTERN)
     return F.try_to_date(_col(c), MONTH_LABEL_PATTERN)

@@ -52,12 +52,15 @@ OPPORTUNITIES_STG_COLUMNS = (
 )
 
 
-def stage_leads(raw_leads: DataFrame) -> DataFrame:
-    """Trim the two ids and three list texts, repair the form date, read the amount."""
+def stage_leads(raw_leads: DataFrame, on_error: str = "null") -> DataFrame:
+    """Trim the two ids and three list texts, repair the form date, read the amount.
+
+    ``on_error="raise"`` fails on text that is no date or amount instead of nulling it.
+    """
     return raw_leads.select(
         F.trim("lead_id").alias("lead_id"),
         F.trim("converted_opportunity_id").alias("converted_opportunity_id"),
-        repaired_date("form_submission_date").alias("form_submission_date"),
+        repaired_date("form_submission_date", on_error).alias("form_submission_date"),
         "sales_call_count",
         "sales_text_count",
         "sales_email_count",
@@ -67,7 +70,7 @@ def stage_leads(raw_leads: DataFrame) -> DataFrame:
         F.col("last_sales_call_date").alias("last_sales_call_ts"),
         F.col("last_sales_activity_date").alias("last_sales_activity_ts"),
         F.col("last_sales_email_date").alias("last_sales_email_ts"),
-        money_amount("predicted_sales_with_owner").alias("predicted_sales_with_owner_amount"),
+        money_amount("predicted_sales_with_owner", on_error).alias("predicted_sales_with_owner_amount"),
         F.trim("marketplaces_used").alias("marketplaces_used_json"),
         F.trim("online_ordering_used").alias("online_ordering_used_json"),
         F.trim("cuisine_types").alias("cuisine_types_json"),
@@ -77,7 +80,7 @@ def stage_leads(raw_leads: DataFrame) -> DataFrame:
     )
 
 
-def clean_opportunities(raw_opportunities: DataFrame) -> DataFrame:
+def clean_opportunities(raw_opportunities: DataFrame, on_error: str = "null") -> DataFrame:
     """Row-wise cleaning of opportunities, before duplicates are removed."""
     return raw_opportunities.select(
         F.trim("opportunity_id").alias("opportunity_id"),
@@ -90,36 +93,36 @@ def clean_opportunities(raw_opportunities: DataFrame) -> DataFrame:
         F.col("created_date").alias("created_ts"),
         F.col("demo_time").alias("demo_ts"),
         F.col("last_sales_call_date_time").alias("last_sales_call_ts"),
-        repaired_date("demo_set_date").alias("demo_set_date"),
-        repaired_date("close_date").alias("close_date"),
+        repaired_date("demo_set_date", on_error).alias("demo_set_date"),
+        repaired_date("close_date", on_error).alias("close_date"),
     )
 
 
-def stage_opportunities(raw_opportunities: DataFrame) -> DataFrame:
+def stage_opportunities(raw_opportunities: DataFrame, on_error: str = "null") -> DataFrame:
     """Clean every row, then keep one row per distinct cleaned row.
 
     ``distinct`` is a hash aggregate over all twelve columns: it combines
     repeats map-side before the shuffle, and no single id can pull the work
     into one task because the whole row is the key.
     """
-    return clean_opportunities(raw_opportunities).distinct()
+    return clean_opportunities(raw_opportunities, on_error).distinct()
 
 
-def stage_expenses_advertising(raw: DataFrame) -> DataFrame:
+def stage_expenses_advertising(raw: DataFrame, on_error: str = "null") -> DataFrame:
     """Month label as a date, currency label and numeric advertising amount."""
     return raw.select(
-        month_start("month").alias("month"),
+        month_start("month", on_error).alias("month"),
         currency_label("advertising").alias("currency"),
-        money_amount("advertising").alias("advertising_amount"),
+        money_amount("advertising", on_error).alias("advertising_amount"),
     )
 
 
-def stage_expenses_salary(raw: DataFrame) -> DataFrame:
+def stage_expenses_salary(raw: DataFrame, on_error: str = "null") -> DataFrame:
     """Month label as a date plus currency label and amount of both sales teams."""
     return raw.select(
-        month_start("month").alias("month"),
+        month_start("month", on_error).alias("month"),
         currency_label("outbound_sales_team").alias("outbound_currency"),
-        money_amount("outbound_sales_team").alias("outbound_amount"),
+        money_amount("outbound_sales_team", on_error).alias("outbound_amount"),
         currency_label("inbound_sales_team").alias("inbound_currency"),
-        money_amount("inbound_sales_team").alias("inbound_amount"),
+        money_amount("inbound_sales_team", on_error).alias("inbound_amount"),
     )

@@ -101,3 +101,16 @@ def test_formatting(spark):
         "r decimal(38,6), c decimal(38,6)",
     ).select(money_percent("r", "c")).collect()
     assert [r[0] for r in money] == [188, -13, None]
+
+
+def test_strict_reading_raises_on_unreadable_text(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    df = spark.createDataFrame([("2024-02-30",)], "x string")
+    with pytest.raises(PySparkException):
+        df.select(repaired_date("x", on_error="raise")).collect()
+    ok = spark.createDataFrame([("0024-01-22",)], "x string").select(repaired_date("x", on_error="raise")).first()[0]
+    assert ok == dt.date(2024, 1, 22)
+    with pytest.raises(PySparkException):
+        spark.createDataFrame([("n/a",)], "x string").select(money_amount("x", on_error="raise")).collect()
