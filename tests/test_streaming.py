@@ -44,12 +44,15 @@ def test_stage_opportunities_stream_with_restart(spark, sf001, scratch):
 
 def test_funnel_and_form_counts_stream(spark, sf001, scratch):
     src = os.path.join(scratch, "leads_in")
-    for part in _split_files(spark, sf001, raw.LEADS, 3):
-        _write(part, src)
+    parts = _split_files(spark, sf001, raw.LEADS, 3)
     paths = jobs.StreamPaths(os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
-    jobs.funnel_counts_stream(spark, src, paths, max_files=1).awaitTermination()
-    for q in jobs.daily_forms_stream(spark, src, paths, max_files=1):
-        q.awaitTermination()
+    for batch in (parts[:2], parts[2:]):
+        # Stop after the files present, add the rest, restart on the same checkpoints.
+        for part in batch:
+            _write(part, src)
+        jobs.funnel_counts_stream(spark, src, paths, max_files=1).awaitTermination()
+        for q in jobs.daily_forms_stream(spark, src, paths, max_files=1):
+            q.awaitTermination()
     leads = attribute_leads(mart.stage_leads(spark, sf001))
     want = leads.groupBy("sales_channel", "sourced_month").agg(
         {"*": "count"}
