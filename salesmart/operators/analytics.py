@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from salesmart.functions.lists import LIST_PUNCTUATION, normalized_name
 from salesmart.operators.features import INBOUND, OUTBOUND
 from salesmart.operators.funnel import LOST, REPORT_END, REPORT_START, WON, in_period
 
@@ -386,3 +387,47 @@ def unallocated_spend(allocation: DataFrame, long: DataFrame) -> DataFrame:
         allocated.alias("allocated"),
         (F.col("amount") - allocated).cast("decimal(38,6)").alias("unallocated"),
     )
+
+
+def cac_by_referral_source(fact: DataFrame) -> DataFrame:
+    """Rows, won deals, cost, won value and return per referral answer (exact text, null one group).
+
+    All sourced months count, not only the report period.
+    """
+    won = _won()
+    agg = fact.groupBy("how_did_you_hear_about_us_c").agg(
+        F.count(F.lit(1)).alias("lead_rows"),
+        F.count_if(won).alias("won_count"),
+        F.sum("total_cac").cast("decimal(38,6)").alias("total_cac"),
+        F.coalesce(F.sum(F.when(won, F.col("annual_account_value"))), F.lit(0)).cast("decimal(38,4)").alias("won_value"),
+    )
+    ret = (F.col("won_value") - F.col("total_cac")).cast("decimal(38,6)")
+    cac = F.col("total_cac").cast("double")
+    return agg.select(
+        "how_did_you_hear_about_us_c",
+        "lead_rows",
+        "won_count",
+        "total_cac",
+        "won_value",
+        ret.alias("total_return"),
+        F.when(cac != 0, F.lit(100.0) * ret.cast("double") / cac).alias("return_rate"),
+    )
+
+
+def cost_per_cuisine(fact: DataFrame) -> DataFrame:
+    """Acquisition cost per cuisine, each fact row's cost split equally over its distinct cuisines.
+
+    The names come from the fact row's own list text (tokens without brackets
+    and quotes, trimmed, lower-cased, empty ones dropped), so no join is
+    needed: each row is exploded into its few names where it is read.
+    """
+    tokens = F.split(F.regexp_replace("cuisine_types_json", LIST_PUNCTUATION, ""), ",", -1)
+    names = F.array_distinct(F.filter(F.transform(tokens, lambda t: normalized_name(t)), lambda n: n != F.lit("")))
+    rows = fact.select("total_cac", "stage_name", names.alias("_names")).where(F.size("_names") > 0)
+    share = F.try_divide(F.col("total_cac"), F.size("_names").cast("decimal(10,0)"))
+    exploded = rows.select(F.explode("_names").alias("cuisine"), share.alias("_share"), _won().alias("_won"))
+    return exploded.groupBy("cuisine").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_if(F.col("_won")).alias("won_rows"),
+        F.sum("_share").cast("decimal(38,6)").alias("allocated_cac"),
+    )

@@ -623,3 +623,13 @@ def funnel_return_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Outbound-only display report per sourced month, widened with every total."""
     fact = lead_fact(spark, raw_dir)
     return funnel.funnel_report(fact, ("sales_channel", "sourced_month"), "Outbound", funnel.WIDE_REPORT_COLUMNS)
+
+
+def cac_by_referral_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cost, won value and return per how-did-you-hear-about-us answer over all months."""
+    return A.cac_by_referral_source(lead_fact(spark, raw_dir))
+
+
+def cost_per_cuisine(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Acquisition cost per cuisine, each lead row's cost split equally over its distinct cuisines."""
+    return A.cost_per_cuisine(lead_fact(spark, raw_dir))

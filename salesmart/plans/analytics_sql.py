@@ -346,4 +346,31 @@ per AS (SELECT t, k, count(*) AS n FROM keys GROUP BY ALL)""",
        count(*) FILTER (WHERE k IS NOT NULL AND n >= 2) AS duplicate_keys
 FROM per GROUP BY t""",
     ),
+    "cac_by_referral_source": _with(
+        """r AS (SELECT how_did_you_hear_about_us_c, count(*) AS lead_rows,
+             count(*) FILTER (WHERE stage_name = 'Closed Won') AS won_count,
+             CAST(sum(total_cac) AS DECIMAL(38,6)) AS total_cac,
+             CAST(coalesce(sum(annual_account_value) FILTER (WHERE stage_name = 'Closed Won'), 0) AS DECIMAL(38,4))
+                 AS won_value
+      FROM fact GROUP BY ALL)""",
+        """SELECT *, CAST(won_value - total_cac AS DECIMAL(38,6)) AS total_return,
+       CASE WHEN total_cac <> 0 THEN 100.0 * CAST(won_value - total_cac AS DOUBLE) / CAST(total_cac AS DOUBLE) END
+           AS return_rate
+FROM r""",
+    ),
+    "cost_per_cuisine": _with(
+        """n AS (
+    SELECT rid, total_cac, stage_name,
+           list_distinct(list_filter(
+               list_transform(string_split(regexp_replace(cuisine_types_json, '[\\[\\]'']', '', 'g'), ','),
+                              lambda t: lower(regexp_replace(t, '^\\s+|\\s+$', '', 'g'))),
+               lambda x: x <> '')) AS names
+    FROM (SELECT row_number() OVER () AS rid, * FROM fact) WHERE cuisine_types_json IS NOT NULL
+)""",
+        """SELECT cuisine, count(*) AS fact_rows, count(*) FILTER (WHERE stage_name = 'Closed Won') AS won_rows,
+       CAST(sum(CAST((2 * CAST(total_cac * 1000000 AS HUGEINT) + len(names)) // (2 * len(names)) AS DECIMAL(38,0)) / 1000000) AS DECIMAL(38,6)) AS allocated_cac
+FROM (SELECT unnest(names) AS cuisine, total_cac, stage_name, names FROM n WHERE len(names) > 0)
+GROUP BY cuisine""",
+    ),
 }
+
