@@ -1,14 +1,12 @@
-"""Connected components of a graph held as an edge DataFrame.
-
-Min-label propagation: every node starts with its own candidate label (or
-none), and each round every node takes the smallest label among itself and
-its neighbours.  A round is one join of edges with labels plus one ``min``
-aggregate per node; ``min`` combines map-side, so a hub node with a large
-share of the edges is reduced inside each task, and adaptive skew-join
-handling splits its edge partition.  The labels are written out with
-``DataFrame.checkpoint`` every round, which keeps the lineage (and the plan)
-short however many rounds the graph needs, and lets a lost executor recover
-from the last round instead of from the start.
+"""Connected components of a graph held as an edge DataFrame of (src, dst) pairs.
+
+``star_components`` alternates the large-star and small-star steps, so the
+number of rounds grows with the logarithm of the component size rather than
+with its diameter.  Each step is a ``min`` aggregate per node plus joins: a hub
+node holding a large share of the edges is combined map-side, and adaptive
+skew-join handling splits its edge partition.  Every round's edges are
+checkpointed to the shared checkpoint folder, which keeps the plan short and
+lets a lost executor recover from the last round.
 """
 
 from __future__ import annotations
@@ -17,32 +15,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def min_label_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable label of every node.
+def _undirected(edges: DataFrame) -> DataFrame:
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return both.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the smallest node of that node's closed neighbourhood."""
+    sym = _undirected(edges)
+    mins = sym.groupBy("src").agg(F.min("dst").alias("_m"))
+    linked = sym.where(F.col("dst") > F.col("src")).join(mins, "src")
+    return linked.select(F.col("dst").alias("src"), F.least(F.col("src"), F.col("_m")).alias("dst")).where(
+        F.col("src") != F.col("dst")
+    ).distinct()
+
 
-    ``edges`` has columns (src, dst), read as undirected; ``nodes`` has
-    (node, label), where label may be null for nodes that never give their
-    own label.  Returns (node, label); label is null only for components
-    without any labelled node.
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    e = edges.where(F.col("src") != F.col("dst"))
+    down = e.select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
+    ).distinct()
+    mins = down.groupBy("hi").agg(F.min("lo").alias("_m"))
+    joined = down.join(mins, "hi")
+    linked = joined.select(F.col("lo").alias("src"), F.col("_m").alias("dst")).unionByName(
+        mins.select(F.col("hi").alias("src"), F.col("_m").alias("dst"))
+    )
+    return linked.where(F.col("src") != F.col("dst")).distinct()
+
+
+def star_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """(node, component) for every node of ``edges``: the smallest node of its connected component.
+
+    Alternates large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) until the edge set stops
+    changing; the rounds grow with the logarithm of the component size, not
+    with its diameter.  Every step is a ``min`` aggregate per node and joins,
+    so a hub node is combined map-side and never gathered into one group.
+    Each round's edges are checkpointed to the shared checkpoint folder.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct().checkpoint()
-    labels = nodes.groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+    current = _undirected(edges).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    ).distinct().checkpoint()
     for _ in range(max_rounds):
-        offered = (
-            both.join(labels.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("_offered"))
-        )
-        step = labels.join(offered, "node", "left")
-        better = F.col("_offered").isNotNull() & (F.col("label").isNull() | (F.col("_offered") < F.col("label")))
-        step = step.select(
-            "node",
-            F.when(better, F.col("_offered")).otherwise(F.col("label")).alias("label"),
-            better.alias("_changed"),
-        ).checkpoint()
-        changed = step.where(F.col("_changed")).limit(1).count()
-        labels = step.drop("_changed")
-        if changed == 0:
+        nxt = _small_star(_large_star(current)).checkpoint()
+        # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
+        same = nxt.count() == current.count() and nxt.join(current, ["src", "dst"], "left_anti").limit(1).count() == 0
+        current = nxt
+        if same:
             break
-    return labels
+    # At the fixed point every non-root node points straight at its component's root.
+    nodes = _undirected(edges).select(F.col("src").alias("node")).distinct()
+    parent = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_p"))
+    return nodes.join(parent, "node", "left").select(
+        "node", F.least(F.col("node"), F.coalesce(F.col("_p"), F.col("node"))).alias("component")
+    )

@@ -19,7 +19,7 @@ from salesmart.operators import funnel
 from salesmart.operators import quality as Q
 from salesmart.operators.allocation import allocate_costs, cent_allocation
 from salesmart.operators.features import account_value, attribute_leads, with_list_segments
-from salesmart.operators.graph import min_label_components
+from salesmart.operators.graph import star_components
 from salesmart.operators.models import impute_predicted_sales, win_propensity
 from salesmart.operators.staging import clean_opportunities
 from salesmart.plans.mart import fact_from, lead_fact, stage_leads, staged_tables
@@ -352,8 +352,9 @@ def account_lead_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Clusters of leads linked through shared opportunities and accounts.
 
     Nodes are typed by a prefix (lead, opportunity, account), so equal texts
-    of two kinds stay two nodes.  Labels are the lead ids; the smallest lead id
-    of a component becomes its id.
+    of two kinds stay two nodes.  Components come from ``star_components``;
+    the smallest lead id of a component becomes its id, and a lead without an
+    opportunity is a component of its own.
     """
     s = staged_tables(spark, raw_dir)
     lead = F.concat(F.lit("L"), F.col("lead_id"))
@@ -364,20 +365,24 @@ def account_lead_components(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.concat(F.lit("O"), F.col("opportunity_id")).alias("src"), F.concat(F.lit("A"), F.col("account_id")).alias("dst")
     )
     edges = lead_edges.unionByName(opp_edges)
-    lead_nodes = s.leads.where(F.col("lead_id").isNotNull()).select(lead.alias("node"), F.col("lead_id").alias("label"))
-    other_nodes = edges.select(F.col("dst").alias("node")).select("node", F.lit(None).cast("string").alias("label"))
-    labels = min_label_components(edges, lead_nodes.unionByName(other_nodes))
+    comps = star_components(edges)
     kind = F.substring("node", 1, 1)
-    sizes = labels.groupBy("label").agg(
+    sizes = comps.groupBy("component").agg(
+        F.min(F.when(kind == F.lit("L"), F.expr("substring(node, 2)"))).alias("component_id"),
         F.count_if(kind == F.lit("L")).alias("component_leads"),
         F.count_if(kind == F.lit("A")).alias("component_accounts"),
     )
-    leads = labels.where(kind == F.lit("L")).select(
-        F.expr("substring(node, 2)").alias("lead_id"), F.col("label").alias("component_id")
+    linked = comps.where(kind == F.lit("L")).join(sizes, "component").select(
+        F.expr("substring(node, 2)").alias("lead_id"), "component_id", "component_leads", "component_accounts"
     )
-    return leads.join(sizes, leads["component_id"] == sizes["label"]).select(
-        "lead_id", "component_id", "component_leads", "component_accounts"
+    ids = s.leads.where(F.col("lead_id").isNotNull()).select("lead_id").distinct()
+    alone = ids.join(linked.select("lead_id"), "lead_id", "left_anti").select(
+        "lead_id",
+        F.col("lead_id").alias("component_id"),
+        F.lit(1).cast("long").alias("component_leads"),
+        F.lit(0).cast("long").alias("component_accounts"),
     )
+    return linked.unionByName(alone)
 
 
 # ---------------------------------------------------------------- estimates
