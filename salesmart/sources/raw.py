@@ -100,8 +100,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     runs on every core.  On a big table the scan already has many splits and
     this is a no-op.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:

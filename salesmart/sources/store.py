@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def shared_root(spark: SparkSession) -> str:
     """Shared folder for stored tables, stream checkpoints and lineage cuts."""
-    conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
     context_dir = spark.sparkContext.getCheckpointDir()
