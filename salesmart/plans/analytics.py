@@ -7,6 +7,8 @@ plan per job and prunes every column the job does not use.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -449,6 +451,10 @@ def cac_cent_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _save_model_and_figures(spark: SparkSession, raw_dir: str, name: str, model, figures: dict) -> None:
+    """Keep the fitted model for later scoring and store (and log) its hold-out figures."""
+    logging.getLogger(__name__).info(
+        "%s hold-out: %s", name, ", ".join(f"{k}={v:.4f}" for k, v in figures.items())
+    )
     base = store_dir(spark, raw_dir)
     model.write().save(new_version_path(base, f"{name}_model"))
     rows = [(k, float(v)) for k, v in figures.items()]
