@@ -7,6 +7,11 @@ attempt only.  A batch that is replayed after a crash (Structured Streaming
 replays an uncommitted epoch with the same input) writes a new attempt, so
 nothing is ever overwritten or deleted, and uncommitted or duplicate attempts
 are simply never read.
+
+``compact`` writes a snapshot that stands for every batch up to the latest
+committed one (the caller says which rows represent them, e.g. the latest row
+per key); readers then take the newest committed snapshot plus the batches
+after it, and partition pruning skips the older batch folders.
 """
 
 from __future__ import annotations
@@ -53,22 +58,61 @@ class BatchLog:
 
     def committed_batches(self) -> DataFrame:
         """(batch, attempt): the first committed attempt of every committed batch."""
-        commits = self._read(f"{self.root}/commits", _COMMIT_SCHEMA)
+        return self._committed("commits")
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self.committed_batches().where(F.col("batch") == F.lit(int(batch_id))).limit(1).count() > 0
+
+    def _committed(self, kind: str) -> DataFrame:
+        commits = self._read(f"{self.root}/{kind}", _COMMIT_SCHEMA)
         if commits is None:
             return self.spark.createDataFrame([], T.StructType(_PARTS))
         return commits.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
-    def is_committed(self, batch_id: int) -> bool:
-        return self.committed_batches().where(F.col("batch") == F.lit(int(batch_id))).limit(1).count() > 0
+    def _snapshot_upto(self) -> int | None:
+        row = self._committed("snapshot_commits").agg(F.max("batch")).first()
+        return None if row is None or row[0] is None else int(row[0])
 
     def read(self) -> DataFrame:
-        """All committed rows with their ``batch`` number."""
+        """All committed rows with their ``batch`` number (a snapshot's rows carry its last batch)."""
         full = T.StructType(list(self.schema.fields) + _PARTS)
+        upto = self._snapshot_upto()
         data = self._read(f"{self.root}/data", full)
         if data is None:
-            return self.spark.createDataFrame([], full).drop("attempt")
-        chosen = F.broadcast(self.committed_batches())
-        return data.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+            rows = self.spark.createDataFrame([], full)
+        else:
+            if upto is not None:
+                data = data.where(F.col("batch") > F.lit(upto))
+            rows = data.join(F.broadcast(self.committed_batches()), ["batch", "attempt"], "left_semi")
+        if upto is not None:
+            snap = self._read(f"{self.root}/snapshots", full)
+            chosen = self._committed("snapshot_commits").where(F.col("batch") == F.lit(upto))
+            rows = rows.unionByName(snap.where(F.col("batch") == F.lit(upto)).join(
+                F.broadcast(chosen), ["batch", "attempt"], "left_semi"
+            ))
+        return rows.drop("attempt")
+
+    def compact(self, keep) -> int | None:
+        """Snapshot ``keep(self.read())`` as standing for every batch so far; returns that batch.
+
+        ``keep`` maps the committed rows (with ``batch``) to the rows that
+        represent them.  Nothing is removed; older folders are simply no
+        longer read.
+        """
+        row = self.committed_batches().agg(F.max("batch")).first()
+        if row is None or row[0] is None:
+            return None
+        upto = int(row[0])
+        rows = keep(self.read()).drop("batch")
+        attempt = "a" + uuid.uuid4().hex[:12]
+        suffix = f"batch={upto}/attempt={attempt}"
+        writer = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(f"{self.root}/snapshots/{suffix}")
+        marker = self.spark.createDataFrame([(True,)], "committed boolean")
+        marker.write.mode("errorifexists").parquet(f"{self.root}/snapshot_commits/{suffix}")
+        return upto
 
 
 def latest_per_key(df: DataFrame, keys: list[str], batch_col: str = "batch") -> DataFrame:

@@ -34,6 +34,12 @@ def _empty_schema(spark: SparkSession, transform, schema):
     return transform(spark.createDataFrame([], schema)).schema
 
 
+def _latest_month_version(fact: DataFrame) -> DataFrame:
+    latest = fact.groupBy("sourced_month").agg(F.max("batch").alias("_latest"))
+    on = fact["sourced_month"].eqNullSafe(latest["sourced_month"]) & (fact["batch"] == latest["_latest"])
+    return fact.join(F.broadcast(latest), on, "left_semi")
+
+
 class IncrementalFact:
     """Stored fact under ``root`` kept current batch by batch."""
 
@@ -86,12 +92,15 @@ class IncrementalFact:
         self.fact.append(assemble_fact(subset, opps_stg, self.adv_stg, self.sal_stg), batch_id)
         return True
 
+    def compact(self) -> None:
+        """Snapshot the logs so later reads skip every older batch folder."""
+        self.leads.compact(lambda rows: rows)
+        self.opps.compact(lambda rows: rows)
+        self.fact.compact(_latest_month_version)
+
     def current(self) -> DataFrame:
         """The latest stored version of every sourced month (null month included)."""
-        fact = self.fact.read()
-        latest = fact.groupBy("sourced_month").agg(F.max("batch").alias("_latest"))
-        on = fact["sourced_month"].eqNullSafe(latest["sourced_month"]) & (fact["batch"] == latest["_latest"])
-        return fact.join(F.broadcast(latest), on, "left_semi").select(*FACT_COLUMNS)
+        return _latest_month_version(self.fact.read()).select(*FACT_COLUMNS)
 
 
 def upsert_staged_leads(existing_stg: DataFrame, new_raw_leads: DataFrame) -> DataFrame:

@@ -181,6 +181,11 @@ SHARE_SCHEMA = T.StructType(
 OUTPUT_COLUMNS = ("lead_id", "sales_channel", "sourced_month", "activity_score") + SHARE_COLUMNS
 
 
+def _latest_month_version(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("sourced_month").agg(F.max("batch").alias("batch"))
+    return rows.join(F.broadcast(latest), ["sourced_month", "batch"], "left_semi")
+
+
 class CacAllocationState:
     """Lead rows seen so far and the current shares of every month, as two batch logs."""
 
@@ -205,6 +210,11 @@ class CacAllocationState:
         )
         self.shares.append(allocate(seen, pools), batch_id)
 
+    def compact(self) -> None:
+        """Snapshot the lead rows and each month's latest shares; later reads skip older batches."""
+        self.rows.compact(lambda rows: rows)
+        self.shares.compact(_latest_month_version)
+
     def current(self) -> DataFrame:
         """Shares of the latest version of every month, plus the month-less rows (always 0)."""
         shares = self.shares.read()

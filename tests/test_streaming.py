@@ -78,6 +78,7 @@ def test_cac_allocation_stream_equals_batch(spark, sf001, scratch):
     s = mart.staged_tables(spark, sf001)
     _write(splits[0], src)
     jobs.cac_allocation_stream(spark, src, paths, s.advertising, s.salary, max_files=1).awaitTermination()
+    jobs.CacAllocationState(spark, f"{paths.output}/cac_allocation", s.advertising, s.salary).compact()
     _write(splits[1], src)
     _write(splits[2], src)
     jobs.cac_allocation_stream(spark, src, paths, s.advertising, s.salary, max_files=1).awaitTermination()
@@ -92,6 +93,8 @@ def test_incremental_fact_equals_full_build(spark, sf001, scratch):
     job = IncrementalFact(spark, os.path.join(scratch, "inc"), s.advertising, s.salary)
     for i, (l, o) in enumerate(zip(leads, opps)):
         assert job.apply(i, l.checkpoint(), o.checkpoint())
+        if i == 1:
+            job.compact()  # later reads start from the snapshot; batch 2 still applies on top
     assert not job.apply(1, leads[1], opps[1])  # an applied batch is never applied twice
     cols = ["lead_id", "sales_channel", "sourced_month", "opportunity_id", "stage_name", "annual_account_value",
             "advertising_cac", "inbound_salary_cac", "outbound_salary_cac", "total_cac"]
