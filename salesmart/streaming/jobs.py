@@ -109,6 +109,12 @@ def funnel_counts_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return latest_per_key(log.read(), ["sales_channel", "sourced_month"])
 
 
+def compact_funnel_counts(spark: SparkSession, paths: StreamPaths) -> None:
+    """Snapshot the current counts so later reads skip the older update batches."""
+    keys = ["sales_channel", "sourced_month"]
+    BatchLog(spark, f"{paths.output}/funnel_counts", FUNNEL_COUNT_SCHEMA).compact(lambda rows: latest_per_key(rows, keys))
+
+
 FORM_ROWS_SCHEMA = T.StructType(
     [T.StructField("form_submission_date", T.DateType()), T.StructField("form_rows", T.LongType())]
 )
@@ -153,6 +159,14 @@ def daily_forms_stream(
     return queries
 
 
+def compact_daily_forms(spark: SparkSession, paths: StreamPaths) -> None:
+    """Snapshot the current day counts of both form queries."""
+    for name, schema in (("form_rows", FORM_ROWS_SCHEMA), ("form_leads", FORM_LEADS_SCHEMA)):
+        BatchLog(spark, f"{paths.output}/{name}", schema).compact(
+            lambda rows: latest_per_key(rows, ["form_submission_date"])
+        )
+
+
 def daily_forms_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     rows = latest_per_key(BatchLog(spark, f"{paths.output}/form_rows", FORM_ROWS_SCHEMA).read(), ["form_submission_date"])
     leads = latest_per_key(

@@ -53,6 +53,8 @@ def test_funnel_and_form_counts_stream(spark, sf001, scratch):
         jobs.funnel_counts_stream(spark, src, paths, max_files=1).awaitTermination()
         for q in jobs.daily_forms_stream(spark, src, paths, max_files=1):
             q.awaitTermination()
+        jobs.compact_funnel_counts(spark, paths)
+        jobs.compact_daily_forms(spark, paths)
     leads = attribute_leads(mart.stage_leads(spark, sf001))
     want = leads.groupBy("sales_channel", "sourced_month").agg(
         {"*": "count"}
