@@ -48,6 +48,7 @@ def lower_median(values: DataFrame, group_cols: list[str], value_col: str, out_c
 
 
 def monthly_cac_by_channel(fact: DataFrame) -> DataFrame:
+    """Fact rows, won deals, cost and cost per lead and per won deal for every channel and sourced month."""
     agg = fact.where(F.col("sourced_month").isNotNull()).groupBy("sales_channel", "sourced_month").agg(
         F.count(F.lit(1)).alias("lead_rows"),
         F.count_if(_won()).alias("won_count"),
@@ -66,6 +67,7 @@ def monthly_cac_by_channel(fact: DataFrame) -> DataFrame:
 
 
 def channel_mix_share(attributed: DataFrame) -> DataFrame:
+    """Lead rows per sourced month and channel with the channel's share of the month."""
     counts = attributed.where(F.col("sourced_month").isNotNull()).groupBy("sourced_month", "sales_channel").agg(
         F.count(F.lit(1)).alias("lead_rows")
     )
@@ -76,6 +78,7 @@ def channel_mix_share(attributed: DataFrame) -> DataFrame:
 
 
 def payback_months_by_channel(fact: DataFrame) -> DataFrame:
+    """Cost, won annual value and the months of value that pay the cost back, per channel, in the report period."""
     agg = fact.where(in_period()).groupBy("sales_channel").agg(
         F.sum("total_cac").cast("decimal(38,6)").alias("total_cac"),
         F.coalesce(F.sum(F.when(_won(), F.col("annual_account_value"))), F.lit(0))
@@ -92,6 +95,7 @@ def payback_months_by_channel(fact: DataFrame) -> DataFrame:
 
 
 def report_exclusions(fact: DataFrame, start: dt.date = REPORT_START, end: dt.date = REPORT_END) -> DataFrame:
+    """Fact rows and cost per channel and reason for being inside or outside the report period."""
     m = F.col("sourced_month")
     reason = (
         F.when(m.isNull(), F.lit("no_month"))
@@ -136,6 +140,7 @@ def cohort_close_curve(fact: DataFrame) -> DataFrame:
 
 
 def first_touch_lag(attributed: DataFrame) -> DataFrame:
+    """Days from web form to first call of inbound rows per sourced month: shares and lower median."""
     inbound = attributed.where(F.col("sales_channel") == F.lit(INBOUND)).withColumn(
         "lag_days", F.datediff(F.col("first_sales_call_ts").cast("date"), F.col("form_submission_date"))
     )
@@ -158,6 +163,7 @@ def first_touch_lag(attributed: DataFrame) -> DataFrame:
 
 
 def activity_band(score: str = "activity_score") -> Column:
+    """Band of an activity score: 0, 1-2, 3-5, 6-10, 11+ (inclusive); null for a negative score."""
     s = F.col(score)
     return (
         F.when(s == 0, F.lit("0"))
@@ -169,6 +175,7 @@ def activity_band(score: str = "activity_score") -> Column:
 
 
 def win_rate_by_activity_band(fact: DataFrame) -> DataFrame:
+    """Closed deals, won deals and win rate per channel and activity band."""
     closed = fact.where(F.col("stage_name").isin(WON, LOST))
     agg = closed.groupBy("sales_channel", activity_band().alias("activity_band")).agg(
         F.count(F.lit(1)).alias("closed_rows"), F.count_if(_won()).alias("won_rows")
@@ -267,6 +274,7 @@ def lost_reason_breakdown(opps_stg: DataFrame) -> DataFrame:
 
 
 def sales_cycle_by_stage(opps_stg: DataFrame) -> DataFrame:
+    """Creation-to-close days of closed opportunities per stage: count, mean and lower median."""
     closed = opps_stg.where(
         F.col("stage_name").isin(WON, LOST) & F.col("created_ts").isNotNull() & F.col("close_date").isNotNull()
     ).withColumn("cycle_days", F.datediff("close_date", F.col("created_ts").cast("date")))
@@ -280,6 +288,7 @@ def sales_cycle_by_stage(opps_stg: DataFrame) -> DataFrame:
 
 
 def demo_funnel_by_month(opps_stg: DataFrame) -> DataFrame:
+    """Distinct opportunities created per month, and those with a demo set, a demo held and a win."""
     rows = opps_stg.where(F.col("created_ts").isNotNull() & F.col("opportunity_id").isNotNull()).withColumn(
         "created_month", F.trunc(F.col("created_ts").cast("date"), "month")
     )
@@ -297,6 +306,7 @@ def demo_funnel_by_month(opps_stg: DataFrame) -> DataFrame:
 
 
 def open_opportunity_aging(opps_stg: DataFrame, as_of: dt.date = dt.date(2024, 9, 30)) -> DataFrame:
+    """Open opportunities (any stage but exactly won or lost) per stage and age band at ``as_of``."""
     is_closed = F.coalesce(F.col("stage_name").isin(WON, LOST), F.lit(False))
     rows = opps_stg.where(F.col("created_ts").isNotNull() & ~is_closed)
     age = F.datediff(F.lit(as_of), F.col("created_ts").cast("date"))
@@ -316,6 +326,7 @@ def open_opportunity_aging(opps_stg: DataFrame, as_of: dt.date = dt.date(2024, 9
 def stale_working_leads(
     leads_stg: DataFrame, as_of: dt.datetime = dt.datetime(2024, 9, 30), idle_days: int = 30
 ) -> DataFrame:
+    """Unconverted lead rows with no activity in the ``idle_days`` before ``as_of``, with days idle."""
     threshold = (as_of - dt.timedelta(days=idle_days)).strftime("%Y-%m-%d %H:%M:%S.%f")
     last = F.col("last_sales_activity_ts")
     not_converted = F.coalesce(F.col("status") != F.lit(CONVERTED), F.lit(True))
@@ -330,6 +341,7 @@ def stale_working_leads(
 
 
 def expenses_long(adv_stg: DataFrame, sal_stg: DataFrame) -> DataFrame:
+    """Both staged expense sheets as one (month, pool, currency, amount) table."""
     parts = [
         adv_stg.select("month", F.lit("advertising").alias("pool"), "currency", F.col("advertising_amount").alias("amount")),
         sal_stg.select(
@@ -345,6 +357,7 @@ def expenses_long(adv_stg: DataFrame, sal_stg: DataFrame) -> DataFrame:
 
 
 def monthly_spend_trend(long: DataFrame) -> DataFrame:
+    """Previous amount, change and running total of every pool, months in order (a window over the sheet rows)."""
     w = Window.partitionBy("pool").orderBy("month")
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev = F.lag("amount").over(w)
