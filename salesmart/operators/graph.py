@@ -2,9 +2,9 @@
 
 ``star_components`` alternates the large-star and small-star steps, so the
 number of rounds grows with the logarithm of the component size rather than
-with its diameter.  Each step is a ``min`` aggregate per node plus joins: a hub
-node holding a large share of the edges is combined map-side, and adaptive
-skew-join handling splits its edge partition.  Every round's edges are
+with its diameter.  Each step is a ``min`` aggregate per node plus joins: the edges of a
+hub node are combined map-side for the aggregate, and adaptive skew-join
+handling splits them over several tasks in the join.  Every round's edges are
 checkpointed to the shared checkpoint folder, which keeps the plan short and
 lets a lost executor recover from the last round.
 """
@@ -20,10 +20,19 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct()
 
 
+def _smallest(edges: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """Smallest neighbour (``_m``) of every node.
+
+    The rebalance makes the join that follows shuffle both of its sides, which
+    is what lets adaptive execution split the edges of a hub.
+    """
+    return edges.groupBy(node).agg(F.min(neighbour).alias("_m")).hint("rebalance")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest node of that node's closed neighbourhood."""
     sym = _undirected(edges)
-    mins = sym.groupBy("src").agg(F.min("dst").alias("_m"))
+    mins = _smallest(sym, "src", "dst")
     linked = sym.where(F.col("dst") > F.col("src")).join(mins, "src")
     return linked.select(F.col("dst").alias("src"), F.least(F.col("src"), F.col("_m")).alias("dst")).where(
         F.col("src") != F.col("dst")
@@ -36,7 +45,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     down = e.select(
         F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
     ).distinct()
-    mins = down.groupBy("hi").agg(F.min("lo").alias("_m"))
+    mins = _smallest(down, "hi", "lo")
     joined = down.join(mins, "hi")
     linked = joined.select(F.col("lo").alias("src"), F.col("_m").alias("dst")).unionByName(
         mins.select(F.col("hi").alias("src"), F.col("_m").alias("dst"))
@@ -44,29 +53,27 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.where(F.col("src") != F.col("dst")).distinct()
 
 
-def star_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def star_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges``: the smallest node of its connected component.
 
     Alternates large-star and small-star steps (Kiveris et al., "Connected
     Components in MapReduce and Beyond", 2014) until the edge set stops
     changing; the rounds grow with the logarithm of the component size, not
-    with its diameter.  Every step is a ``min`` aggregate per node and joins,
-    so a hub node is combined map-side and never gathered into one group.
-    Each round's edges are checkpointed to the shared checkpoint folder.
+    with its diameter.  Nodes whose only edge leads to themselves are their own
+    component.  Each round's edges are checkpointed to the shared checkpoint
+    folder.
     """
-    current = _undirected(edges).select(
-        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    ).distinct().checkpoint()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
+    alone = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
+    current = _undirected(edges).where(F.col("src") > F.col("dst")).checkpoint()
+    while True:
+        following = _small_star(_large_star(current)).checkpoint()
         # Both edge sets are distinct, so equal sizes and no new edge mean equal sets.
-        same = nxt.count() == current.count() and nxt.join(current, ["src", "dst"], "left_anti").limit(1).count() == 0
-        current = nxt
+        same = following.count() == current.count() and following.join(current, ["src", "dst"], "left_anti").isEmpty()
+        current = following
         if same:
             break
-    # At the fixed point every non-root node points straight at its component's root.
-    nodes = _undirected(edges).select(F.col("src").alias("node")).distinct()
-    parent = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_p"))
-    return nodes.join(parent, "node", "left").select(
-        "node", F.least(F.col("node"), F.coalesce(F.col("_p"), F.col("node"))).alias("component")
-    )
+    # Now every node but the roots points straight at the root of its component.
+    members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    linked = members.unionByName(roots)
+    return linked.unionByName(alone.join(linked, "node", "left_anti").select("node", F.col("node").alias("component")))
