@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, top_k, url_filter
+from salesmart.llm import language, near_copies, packing, top_k, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
     return top_k.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 4096 tokens."""
+    parts = packing.token_pieces(_table(spark, folder, "documents"), packing.tokenizer_file())
+    return packing.pack(parts.checkpoint())
+
+
+def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copy_components(_table(spark, folder, "documents"))
