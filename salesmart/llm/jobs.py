@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, near_copies, packing, top_k, url_filter
+from salesmart.llm import language, near_copies, packing, pitman_yor, repeats, top_k, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,17 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies.near_copy_components(_table(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that repeat an earlier passage, and a digest of those kept."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a language model of four fifths of them."""
+    scores = pitman_yor.score_texts(_table(spark, folder, "documents"), _share(5) != 1)
+    return scores.withColumn("held_out", F.coalesce(_share(5) == 1, F.lit(False))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

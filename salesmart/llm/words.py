@@ -108,6 +108,16 @@ def split_words(column: pa.Array, fold_case: bool = False) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets), hashes)
 
 
+def word_bytes(words: Words, chosen: np.ndarray, fold_case: bool = False) -> pa.Array:
+    """UTF-8 bytes of the chosen words; ``fold_case`` lower-cases A-Z."""
+    sizes = words.ends[chosen] - words.starts[chosen]
+    ends = np.cumsum(sizes)
+    data = words.data[np.repeat(words.starts[chosen] - (ends - sizes), sizes) + np.arange(sizes.sum())]
+    if fold_case:
+        data = np.where((data >= ord("A")) & (data <= ord("Z")), data + np.uint8(32), data)
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(chosen), [None, pa.py_buffer(np.r_[0, ends].astype(np.int64)), pa.py_buffer(data.astype(np.uint8))]).cast(pa.binary())
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` consecutive words, text borders ignored."""
     count = len(hashes) - size + 1
