@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, near_copies, packing, pitman_yor, repeats, top_k, url_filter
+from salesmart.llm import language, leaks, near_copies, packing, pitman_yor, repeats, top_k, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scores.withColumn("held_out", F.coalesce(_share(5) == 1, F.lit(False))).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, word for word or paraphrased."""
+    return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
