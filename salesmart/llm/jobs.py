@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, leaks, near_copies, packing, pitman_yor, repeats, top_k, url_filter
+from salesmart.llm import language, leaks, near_copies, packing, pitman_yor, repeats, secrets, top_k, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,7 +58,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
-    return near_copies.near_copy_components(_table(spark, folder, "documents"))
+    return near_copies.near_copy_components(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,4 +77,18 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold, word for word or paraphrased."""
-    return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).drop("row_key")
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, and their places."""
+    found = secrets.find_secrets(_table(spark, folder, "documents"))
+    base = [rule.kind for rule in secrets.BASE_RULES]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    kinds = F.transform("spans", lambda x: x["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in base]
+    digest = F.sha2(listed(F.filter("spans", lambda x: x["kind"].isin(base))), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(F.col("spans")).alias("spans"))

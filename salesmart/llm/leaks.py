@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import Words, owners, pieces, split_words
+from salesmart.llm.words import Words, owners, pieces, row_key, split_words
 
 BLOCK_WORDS = 24
-DIMENSIONS = 128
-LEAST_COSINE = 0.4
+DIMENSIONS = 256
+#: An item is represented by so many of its words, those in the fewest blocks.
+ITEM_TERMS = 12
+LEAST_COSINE = 0.5
 #: Share of an item's words that a leak holds in order.
 LEAST_SHARE = 0.6
 #: The last words of an item count as its answer; a leak holds them as they stand.
@@ -79,12 +81,10 @@ def _item_vectors(items: Items, projection: np.ndarray) -> np.ndarray:
     return np.array([projection[items.places(x)[1]].sum(axis=0) for x in items.words])
 
 
-def fit_projection(texts: DataFrame, items: Items) -> np.ndarray:
-    """A vector for each term of the items, by term counts over all blocks of ``texts``.
+def weigh_terms(texts: DataFrame, items: Items) -> tuple[Items, np.ndarray]:
+    """The items with only their rarest words as terms, and the weight of each term.
 
-    With A the blocks' TF-IDF table and R random, one pass gives A'AR, from
-    which the leading singular vectors of A follow (Nystrom's method). The items
-    are blocks too, so that terms of an item that no text holds have a place.
+    Weights are inverse frequencies over all blocks of ``texts``.
     """
     size = len(items.terms)
 
@@ -102,7 +102,22 @@ def fit_projection(texts: DataFrame, items: Items) -> np.ndarray:
 
     counts = texts.select("text").mapInArrow(frequencies, "term long, blocks long").groupBy("term").agg(F.sum("blocks").alias("blocks")).orderBy("term").toArrow()
     counts = counts["blocks"].to_numpy() if len(counts) else np.zeros(size + 1)
-    weights = np.log((2 + counts[0]) / (1 + counts[1:])).astype(np.float32)
+    chosen = set()
+    for words in items.words:
+        term = np.unique(items.places(words)[1])
+        chosen.update(term[np.argsort(counts[1 + term], kind="stable")[:ITEM_TERMS]].tolist())
+    kept = np.array(sorted(chosen))
+    return Items(items.ids, items.words, items.terms[kept]), np.log((2 + counts[0]) / (1 + counts[1 + kept])).astype(np.float32)
+
+
+def fit_projection(texts: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
+    """A vector for each term of the items, from all blocks of ``texts``.
+
+    With A the blocks' TF-IDF table and R random, one pass gives A'AR, from
+    which the leading singular vectors of A follow (Nystrom's method). The items
+    are blocks too, so that terms of an item that no text holds have a place.
+    """
+    size = len(items.terms)
     random = np.random.default_rng(5).standard_normal((size, DIMENSIONS)).astype(np.float32)
     weighted = random * weights[:, None]
 
@@ -151,7 +166,7 @@ def _holds(text: np.ndarray, answer: np.ndarray) -> bool:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """doc_id, item_id, first_word and share of every item (item_id, text) found in a text of ``docs`` (doc_id, text).
+    """doc_id, item_id, first_word, share and row_key of every item (item_id, text) found in a text of ``docs`` (doc_id, text).
 
     ``share`` is the part of the item's words that the text holds in order from
     about ``first_word`` on. A document is listed once for each item, at its best
@@ -159,11 +174,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing; rows that repeat a document are listed each. ``docs`` is read three
     times, so pass a stored table.
     """
-    schema = "doc_id long, item_id long, first_word long, share double"
+    schema = "doc_id long, item_id long, first_word long, share double, row_key long"
     items = read_items(benchmark)
     if not items.ids:
         return docs.sparkSession.createDataFrame([], schema)
-    projection = fit_projection(docs, items)
+    items, weights = weigh_terms(docs, items)
+    projection = fit_projection(docs, items, weights)
     targets = _item_vectors(items, projection)
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
 
@@ -188,9 +204,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     share = common_in_order(wanted, near) / len(wanted)
                     if share >= LEAST_SHARE and share > best.get((doc, item), (0, 0))[0] and _holds(near, wanted[-ANSWER_WORDS:]):
                         best[doc, item] = share, int(at - start)
-                ids = piece["doc_id"].to_pylist()
-                found += [(ids[doc], items.ids[item], at, share) for (doc, item), (share, at) in best.items()]
-            columns = zip(*found, strict=True) if found else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["doc_id", "item_id", "first_word", "share"])
+                ids, keys = piece["doc_id"].to_pylist(), piece["row_key"].to_pylist()
+                found += [(ids[doc], items.ids[item], at, share, keys[doc]) for (doc, item), (share, at) in best.items()]
+            columns = zip(*found, strict=True) if found else [[]] * 5
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds, strict=True)], names=["doc_id", "item_id", "first_word", "share", "row_key"])
+
+    return docs.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(search, schema)
+
 
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark item."""
+    leaked = find_leaks(docs, benchmark).select(F.col("row_key").alias("_key")).distinct()
+    return docs.withColumn("_key", row_key()).join(leaked, "_key", "left_anti").drop("_key")

@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import PIECE_BYTES, only_keys, pieces, row_key, split_words, window_hashes
+from salesmart.llm.words import only_keys, pieces, row_key, split_words, window_hashes
 from salesmart.operators.graph import star_components
 
 SHINGLE_WORDS = 5
@@ -108,16 +108,6 @@ def _sets_with_prefix(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(summarise, schema)
 
 
-def _may_link(a: str, b: str) -> Column:
-    """Whether two sets that first meet at their prefix places ``at`` can be similar enough."""
-    differing = " + ".join(f"bit_count({a}.marks[{i}] ^ {b}.marks[{i}])" for i in range(_MARK_BITS // 64))
-    # An overlap of p percent of the union is p / (100 + p) of both sizes together.
-    return F.expr(
-        f"{100 + SIMILAR_PERCENT} * least({a}.size - {a}.at, {b}.size - {b}.at) >= {SIMILAR_PERCENT} * ({a}.size + {b}.size)"
-        f" and {100 + SIMILAR_PERCENT} * ({differing}) <= {100 - SIMILAR_PERCENT} * ({a}.size + {b}.size)"
-    )
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose whole sets are similar enough, as edges (src, dst)."""
 
@@ -127,11 +117,15 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 values = [x.view(np.int64) for x in shingle_sets(piece["text"])]
                 yield pa.RecordBatch.from_arrays([piece["set_id"], pa.array(values, pa.list_(pa.int64()))], names=["set_id", "shingles"])
 
-    pairs = pairs.distinct().checkpoint()
+    a, b = (sets.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", "marks"))) for x in "ab")
+    differing = F.expr(" + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(_MARK_BITS // 64)))
+    most = (100 - SIMILAR_PERCENT) * F.expr("n_shingles_a + n_shingles_b")
+    pairs = pairs.distinct().join(a, "a").join(b, "b").where((100 + SIMILAR_PERCENT) * differing <= most).select("a", "b").checkpoint()
+
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    holders = sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.min("row_key").alias("row_key")).checkpoint()
+    holders = sets.join(wanted, "set_id").select("set_id", "row_key").checkpoint()
     texts = only_keys(docs.select("text", row_key().alias("row_key")), holders, "row_key")
-    whole = texts.join(holders, "row_key").dropDuplicates(["set_id"]).select("text", "set_id").mapInArrow(read, "set_id long, shingles array<long>").checkpoint()
+    whole = texts.join(holders, "row_key").dropDuplicates(["set_id"]).select("text", "set_id").mapInArrow(read, "set_id long, shingles array<long>")
     first, second = (whole.select(F.col("set_id").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
     common = F.size(F.array_intersect("in_a", "in_b"))
     union = F.size("in_a") + F.size("in_b") - common
@@ -140,46 +134,62 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def near_copy_components(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
+    """doc_id, n_shingles, component_id, row_key and part of every row of ``docs`` (doc_id, text).
 
     component_id is the smallest doc_id that links lead to, the document's own
     included. Case of A-Z is ignored. A null or empty text has no shingles and
     links with nothing. Rows that repeat a doc_id are compared by their own
-    texts; a null doc_id is reported with the component of its links. ``docs``
+    texts; a null doc_id is reported with the component of its links. ``part``
+    tells groups apart where ids are null, and is null without shingles. ``docs``
     is read several times, so pass a stored table.
     """
     docs = docs.select("doc_id", "text")
-    sets = _sets_with_prefix(docs, _frequent(docs)).checkpoint()
-    distinct = sets.where("n_shingles > 0").dropDuplicates(["set_id"])
+    summaries = _sets_with_prefix(docs, _frequent(docs)).withColumn("group", F.xxhash64("n_shingles", "prefix"))
+    rows = summaries.drop("prefix").checkpoint()
+    sets = rows.where("n_shingles > 0").dropDuplicates(["set_id"]).drop("doc_id").checkpoint()
 
-    # Groups of one size and prefix post their prefix once.
-    group = F.xxhash64("n_shingles", "prefix")
-    members = distinct.select("set_id", group.alias("group"), F.col("n_shingles").alias("size"), "marks", "prefix").checkpoint()
-    leaders = members.dropDuplicates(["group"])
+    # Each group posts its prefix once; then its distinct sets take its place.
+    leaders = summaries.where("n_shingles > 0").select("group", "prefix").dropDuplicates(["group"])
     posted = leaders.select("group", F.posexplode("prefix").alias("at", "shingle"))
     shared = posted.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("groups > 1").drop("groups")
-    in_group = members.groupBy("group").agg(F.min("set_id").alias("other"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    postings = shared.join(members.drop("prefix"), "group").checkpoint()
+    postings = shared.join(sets.select("group", "set_id", F.col("n_shingles").alias("size")), "group").drop("group").checkpoint()
+    # Sets that first meet at places x.at and y.at have at most the rest of the smaller one in common,
+    # and an overlap of p percent of the union is p / (100 + p) of both sizes together.
+    may_link = F.expr(f"{100 + SIMILAR_PERCENT} * least(x.size - x.at, y.size - y.at) >= {SIMILAR_PERCENT} * (x.size + y.size)")
 
     # First pass: each set with one other set behind the same shingle or in the same group.
-    pivots = postings.groupBy("shingle").agg(F.min(F.expr("set_id ^ shingle")).alias("least")).select("shingle", F.expr("least ^ shingle").alias("set_id"))
-    pivots = pivots.join(postings, ["shingle", "set_id"]).dropDuplicates(["shingle"])
-    near = postings.alias("x").join(pivots.alias("y"), "shingle").where(_may_link("x", "y") & F.expr("x.set_id <> y.set_id"))
+    least = postings.groupBy("shingle").agg(F.min(F.expr("set_id ^ shingle")).alias("least"))
+    pivots = least.select("shingle", F.expr("least ^ shingle").alias("set_id")).join(postings, ["shingle", "set_id"])
+    near = postings.alias("x").join(pivots.alias("y"), "shingle").where(may_link & F.expr("x.set_id <> y.set_id"))
     pairs = near.select(F.expr("least(x.set_id, y.set_id)").alias("a"), F.expr("greatest(x.set_id, y.set_id)").alias("b"))
-    twins = members.join(in_group, "group").where("set_id <> other").select(F.col("other").alias("a"), F.col("set_id").alias("b"))
+    others = sets.groupBy("group").agg(F.min("set_id").alias("a"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    twins = sets.join(others, "group").where("set_id <> a").select("a", F.col("set_id").alias("b"))
     links = _verified(pairs.union(twins), sets, docs).checkpoint()
-    parts = star_components(links).checkpoint()
+    parts = star_components(links)
 
     # Second pass: pairs that are still apart.
-    placed = postings.join(parts, postings["set_id"] == parts["node"], "left").select(postings["*"], F.coalesce("component", "set_id").alias("part")).checkpoint()
+    placed = postings.join(parts, F.col("set_id") == F.col("node"), "left").select(*postings.columns, F.coalesce("component", "set_id").alias("part"))
     mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     open_rows = placed.join(mixed, "shingle", "left_semi").checkpoint()
-    apart = open_rows.alias("x").join(open_rows.alias("y"), "shingle").where(F.expr("x.set_id < y.set_id and x.part <> y.part") & _may_link("x", "y"))
+    apart = open_rows.alias("x").join(open_rows.alias("y"), "shingle").where(F.expr("x.set_id < y.set_id and x.part <> y.part") & may_link)
     more = _verified(apart.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), sets, docs)
     parts = star_components(links.union(more))
 
-    found = sets.select("doc_id", "n_shingles", "set_id").join(parts, F.col("set_id") == F.col("node"), "left")
-    found = found.withColumn("part", F.coalesce("component", "set_id")).select("doc_id", "n_shingles", "part")
+    found = rows.join(parts, F.col("set_id") == F.col("node"), "left").select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("part"))
     smallest = found.where("n_shingles > 0").groupBy("part").agg(F.min("doc_id").alias("component_id")).hint("rebalance")
-    linked = found.where("n_shingles > 0").join(smallest, "part").select("doc_id", "n_shingles", "component_id")
-    return linked.union(found.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+    linked = found.where("n_shingles > 0").join(smallest, "part").select("doc_id", "n_shingles", "component_id", "row_key", "part")
+    alone = found.where("n_shingles = 0")
+    return linked.union(alone.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), "row_key", F.lit(None).cast("long")))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies, the one with the smallest doc_id.
+
+    Of rows with equal ids or none the smallest hash stays. Texts without words
+    all stay, once each.
+    """
+    found = near_copy_components(docs)
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "row_key"))["row_key"]
+    kept = found.where("part is not null").groupBy("part").agg(first.alias("_key")).select("_key")
+    kept = kept.union(found.where("part is null").select("row_key").distinct())
+    return docs.withColumn("_key", row_key()).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
