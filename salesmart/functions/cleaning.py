@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 MONEY_TYPE = "decimal(18,2)"
 # Month labels of the finance sheet, e.g. "Jan-24" (parsed without regard to case).
 MONTH_LABEL_PATTERN = "MMM-yy"
+DATE_PATTERN = "^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *$"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,10 +27,9 @@ def _col(c: str | Column) -> Column:
 def repaired_date_text(c: str | Column) -> Column:
     """Text date whose four-digit year starts with ``00`` gets ``20`` instead.
 
-    ``0024-01-22`` becomes ``2024-01-22``; other text is unchanged.
+    ``0024-01-22`` becomes ``2024-01-22``, outer spaces aside; other text is unchanged.
     """
-    text = _col(c)
-    return F.when(text.rlike("^00[0-9]{2}"), F.regexp_replace(text, "^00", "20")).otherwise(text)
+    return F.regexp_replace(_col(c), "^(?<spaces> *)00(?=[0-9]{2})", "${spaces}20")
 
 
 def _read_as(value: Column, type_name: str, on_error: str) -> Column:
@@ -41,8 +41,14 @@ def _read_as(value: Column, type_name: str, on_error: str) -> Column:
 
 
 def repaired_date(c: str | Column, on_error: str = "null") -> Column:
-    """Repair the century, then read the text as a ``yyyy-mm-dd`` date; null if unreadable."""
-    return _read_as(repaired_date_text(c), "date", on_error)
+    """Repair the century, then read the text as a ``yyyy-mm-dd`` date; null if unreadable.
+
+    Only a full date with outer spaces at most is one: ``2024-03`` or a date
+    followed by words is unreadable.
+    """
+    text = repaired_date_text(c)
+    other = F.raise_error(F.concat(F.lit("no yyyy-mm-dd date: "), text)).cast("date") if on_error == "raise" else F.lit(None)
+    return F.when(text.isNull() | text.rlike(DATE_PATTERN), _read_as(text, "date", on_error)).otherwise(other)
 
 
 def money_digits(c: str | Column) -> Column:

@@ -46,11 +46,12 @@ def count_percent(num: str, den: str) -> Column:
 def money_percent(num: str | Column, den: str | Column) -> Column:
     """100 x num / den of two decimals, rounded half away from zero to a whole number.
 
-    One decimal division (rounded half up at 6 places), then ``round``; null
-    when ``den`` is 0 or null.
+    Rounded once, from the exact quotient: ``(200 |num| + |den|) div (2 |den|)``
+    with its sign.  Null when ``den`` is 0 or null.
     """
-    n = _col(num).cast("decimal(38,6)") * F.lit(100)
-    return F.round(F.try_divide(n, _col(den).cast("decimal(38,6)")), 0).cast("long")
+    n, d = (_col(x).cast("decimal(32,6)") for x in (num, den))
+    whole = F.call_function("div", F.abs(n) * 200 + F.abs(d), F.abs(d) * 2)
+    return F.when(d != 0, F.when((n < 0) != (d < 0), -whole).otherwise(whole))
 
 
 def ratio_percent(num: str | Column, den: str | Column) -> Column:

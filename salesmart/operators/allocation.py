@@ -34,7 +34,6 @@ _WEIGHT = "decimal(19,0)"
 
 # Largest pool table that is broadcast; beyond it the allocation falls back to
 # a shuffle join.  Rows are (channel, month), so real marts stay far below it.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +57,10 @@ POOLS = (
 RANKING_PASSES = (("advertising",), ("inbound_salary", "outbound_salary"))
 
 
+#: Whole cents and weights whose product is exact.
+_WHOLE = "decimal(19,0)"
+
+
 def monthly_amounts(adv_stg: DataFrame, sal_stg: DataFrame) -> DataFrame:
     """One row per expense month with the three pool amounts (null where a sheet lacks it).
 
@@ -94,7 +97,11 @@ def pool_totals(attributed: DataFrame) -> DataFrame:
 
 
 def pool_table(attributed: DataFrame, adv_stg: DataFrame, sal_stg: DataFrame) -> DataFrame:
-    """(channel, month) rows with the amount and the denominator of every pool of that channel."""
+    """(channel, month) rows with the amount and the denominator of every pool of that channel.
+
+    Month labels read as the years 2000 to 2099 only, so with two channels the
+    table has at most 2,400 rows and is always broadcast.
+    """
     amounts = monthly_amounts(adv_stg, sal_stg).withColumnRenamed("month", "sourced_month")
     table = pool_totals(attributed).join(amounts, "sourced_month", "inner")
     cols = [F.col("sales_channel"), F.col("sourced_month"), F.col("eligible_rows"), F.col("weight_total")]
@@ -104,17 +111,6 @@ def pool_table(attributed: DataFrame, adv_stg: DataFrame, sal_stg: DataFrame) ->
     return table.select(*cols)
 
 
-def checked_broadcast(df: DataFrame, row_bound: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when its proven row bound is within ``limit``."""
-    return F.broadcast(df) if row_bound <= limit else df
-
-
-def pool_row_bound(adv_stg: DataFrame, sal_stg: DataFrame) -> int:
-    """Upper bound of the pool table's rows: two channels per expense row (one small job)."""
-    rows = adv_stg.select(F.lit(1).alias("_r")).unionByName(sal_stg.select(F.lit(1).alias("_r")))
-    return 2 * rows.count()
-
-
 def share(amount: Column, weight: Column, total: Column) -> Column:
     """amount x weight / total, multiplied first, rounded half up to 6 places; null on total 0."""
     return F.try_divide(amount.cast(_AMOUNT) * weight.cast(_WEIGHT), total.cast(_WEIGHT))
@@ -143,10 +139,8 @@ def allocate(attributed: DataFrame, pools: DataFrame, include_null_ids: bool = F
 
 
 def allocate_costs(attributed: DataFrame, adv_stg: DataFrame, sal_stg: DataFrame) -> DataFrame:
-    """Pool table built, size-checked, broadcast and joined to the attributed leads."""
-    pools = pool_table(attributed, adv_stg, sal_stg)
-    pools = checked_broadcast(pools, pool_row_bound(adv_stg, sal_stg))
-    return allocate(attributed, pools)
+    """Pool table built, broadcast and joined to the attributed leads."""
+    return allocate(attributed, F.broadcast(pool_table(attributed, adv_stg, sal_stg)))
 
 
 def cent_allocation(attributed: DataFrame, adv_stg: DataFrame, sal_stg: DataFrame) -> DataFrame:
@@ -161,20 +155,20 @@ def cent_allocation(attributed: DataFrame, adv_stg: DataFrame, sal_stg: DataFram
     pool's rows is below the missing count.  Ranks come from
     ``rank_within_groups``, which never sends a whole month to one task.
     """
-    pools = pool_table(attributed, adv_stg, sal_stg)
-    pools = checked_broadcast(pools, pool_row_bound(adv_stg, sal_stg))
-    rows = row_uid(attributed).join(pools, ["sales_channel", "sourced_month"], "left")
+    pools = F.broadcast(pool_table(attributed, adv_stg, sal_stg))
+    needed = attributed.select("lead_id", "sales_channel", "sourced_month", "activity_score")
+    rows = row_uid(needed).join(pools, ["sales_channel", "sourced_month"], "left")
     for pool in POOLS:
-        weight = (F.col("activity_score") if pool.weighted else F.lit(1)).cast("long")
-        total = (F.col("weight_total") if pool.weighted else F.col("eligible_rows")).cast("long")
-        cents = (F.col(f"{pool.name}_pool_amount") * 100).cast("long")
+        weight = (F.col("activity_score") if pool.weighted else F.lit(1)).cast(_WHOLE)
+        total = (F.col("weight_total") if pool.weighted else F.col("eligible_rows")).cast(_WHOLE)
+        cents = (F.col(f"{pool.name}_pool_amount") * 100).cast(_WHOLE)
         eligible = cents.isNotNull() & total.isNotNull() & (total > 0)
         rows = rows.withColumn(f"_{pool.name}_num", F.when(eligible, cents * weight))
         rows = rows.withColumn(f"_{pool.name}_tot", F.when(eligible, total))
         rows = rows.withColumn(f"_{pool.name}_cents", F.when(eligible, cents))
         num, tot = F.col(f"_{pool.name}_num"), F.col(f"_{pool.name}_tot")
-        rows = rows.withColumn(f"_{pool.name}_base", F.floor(num / tot).cast("long"))
-        rows = rows.withColumn(f"_{pool.name}_rem", num - F.col(f"_{pool.name}_base") * tot)
+        rows = rows.withColumn(f"_{pool.name}_base", F.call_function("div", num, tot))
+        rows = rows.withColumn(f"_{pool.name}_rem", num % tot)
 
     # Missing cents per (channel, month, pool): one small aggregate, broadcast back.
     group = ["sales_channel", "sourced_month"]
@@ -186,7 +180,7 @@ def cent_allocation(attributed: DataFrame, adv_stg: DataFrame, sal_stg: DataFram
     )
     # The lead rows feed a ranked and an unranked branch per pool; a checkpoint
     # (to the shared checkpoint folder) keeps each step from recomputing the last.
-    rows = rows.join(checked_broadcast(missing, pool_row_bound(adv_stg, sal_stg)), group, "left").checkpoint()
+    rows = rows.join(F.broadcast(missing), group, "left").checkpoint()
 
     # Pools over disjoint channels never share a (channel, month) group, so the
     # two salary pools are ranked in one pass: two passes rank all three pools.

@@ -29,7 +29,6 @@ def rank_within_groups(
     group_cols: list[str],
     order: list[Column],
     out: str = "_rank",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its group under ``order``.
 
@@ -37,8 +36,7 @@ def rank_within_groups(
     Group columns must be non-null.
     """
     keys = [F.col(g).asc() for g in group_cols] + list(order)
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     pos = (
         ranged.withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())

@@ -26,7 +26,7 @@ from salesmart.operators.models import impute_predicted_sales, win_propensity
 from salesmart.operators.staging import clean_opportunities
 from salesmart.plans.mart import fact_from, lead_fact, stage_leads, staged_tables
 from salesmart.sources import raw
-from salesmart.sources.store import materialize_full_refresh, new_version_path, store_dir
+from salesmart.sources.store import materialize_full_refresh, new_version_path, record_version, store_dir
 
 # ---------------------------------------------------------------- attribution and cost
 
@@ -432,13 +432,18 @@ def stratified_lead_sample(spark: SparkSession, raw_dir: str, fraction: float =
     """Reproducible Bernoulli sample of staged lead rows, kept independently with ``fraction``.
 
     Every stratum (channel, sourced month) is sampled at the same rate, so
-    each keeps close to its proportional share.  The same seed and input
-    files give the same sample.
+    each keeps close to its proportional share.  A row is kept by a seeded hash
+    of its values and of its number among equal rows, so the same seed and rows
+    give the same sample whatever the order of rows or the size of the cluster.
     """
     rows = attribute_leads(stage_leads(spark, raw_dir)).select(
         "lead_id", "sales_channel", "sourced_month", "activity_score", "status"
     )
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    # Equal rows are counted, then numbered, so that many copies of a row stay one row until then.
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.select(*rows.columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_number"))
+    place = F.pmod(F.xxhash64(F.lit(seed), F.col("_number"), *rows.columns), F.lit(1 << 30))
+    return numbered.where(place < F.lit(int(fraction * (1 << 30)))).drop("_number")
 
 
 def cac_cent_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -456,7 +461,9 @@ def _save_model_and_figures(spark: SparkSession, raw_dir: str, name: str, model,
         "%s hold-out: %s", name, ", ".join(f"{k}={v:.4f}" for k, v in figures.items())
     )
     base = store_dir(spark, raw_dir)
-    model.write().save(new_version_path(base, f"{name}_model"))
+    path = new_version_path(base, f"{name}_model")
+    model.write().save(path)
+    record_version(spark, base, f"{name}_model", path)
     rows = [(k, float(v)) for k, v in figures.items()]
     materialize_full_refresh(spark.createDataFrame(rows, "figure string, value double"), f"{name}_quality", base)
 

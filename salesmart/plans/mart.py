@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.operators import bridges as B
@@ -19,7 +20,7 @@ from salesmart.operators import fact as fact_ops
 from salesmart.operators import funnel
 from salesmart.operators import staging
 from salesmart.sources import raw
-from salesmart.sources.store import materialize_full_refresh, publish_view, store_dir
+from salesmart.sources.store import materialize_full_refresh, publish_view, read_stored, store_dir
 
 
 @dataclass
@@ -210,3 +211,31 @@ def refresh_mart_into(spark: SparkSession, raw_dir: str, mart_dir: str) -> DataF
 def refresh_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Full refresh of the mart of ``raw_dir`` into its folder under the shared root."""
     return refresh_mart_into(spark, raw_dir, store_dir(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- stored mart
+
+
+def read_stored_table(spark: SparkSession, raw_dir: str, name: str = "f_lead_opportunity") -> DataFrame:
+    """Newest complete version of a stored table of the mart of ``raw_dir``, in any session."""
+    return read_stored(spark, store_dir(spark, raw_dir), name)
+
+
+def publish_stored_reports(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """Publish the four report views over the stored fact; only the months of the report period are read."""
+    fact = read_stored_table(spark, raw_dir)
+    return {view: report_view(fact, view) for view in REPORT_VIEWS}
+
+
+def reports_from_stored_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The rows of all four published reports as of the last refresh, with their own grouping value as text."""
+    parts = []
+    for view, report in publish_stored_reports(spark, raw_dir).items():
+        own = [c for c in REPORT_VIEWS[view][0] if c != "sales_channel"]
+        segment = F.col(own[0]).cast("string") if own else F.lit(None).cast("string")
+        shown = [c for c in report.columns if c not in ("sales_channel", *own)]
+        parts.append(report.select(F.lit(view).alias("report_name"), "sales_channel", segment.alias("segment"), *shown))
+    first, *others = parts
+    for part in others:
+        first = first.unionByName(part)
+    return first

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.cleaning import repaired_date_text
 from salesmart.functions.formatting import count_percent, format_count, format_money, format_percent_value
 from salesmart.operators import funnel
-from salesmart.operators.allocation import allocate_costs, checked_broadcast
+from salesmart.operators.allocation import allocate_costs
 from salesmart.operators.fact import attach_opportunities
 from salesmart.operators.features import account_value, attribute_leads, with_list_segments
 from salesmart.operators.staging import clean_opportunities
@@ -79,7 +79,7 @@ def compose_named_steps(spark: SparkSession, raw_dir: str) -> DataFrame:
         per_month AS (
             SELECT inbound_month, count(*) AS month_leads FROM inbound GROUP BY inbound_month
         )
-        SELECT i.lead_id, i.inbound_month, p.month_leads
+        SELECT /*+ BROADCAST(p) */ i.lead_id, i.inbound_month, p.month_leads
         FROM inbound i JOIN per_month p ON i.inbound_month = p.inbound_month
         """
     )
@@ -151,8 +151,7 @@ def join_inner_month(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Inbound lead rows joined to the advertising sheet on their form month (inner, broadcast sheet)."""
     s = staged_tables(spark, raw_dir)
     leads = attribute_leads(s.leads).where(F.col("sales_channel") == F.lit("Inbound"))
-    adv = s.advertising.where(F.col("month").isNotNull())
-    adv = checked_broadcast(adv, adv.count())
+    adv = F.broadcast(s.advertising.where(F.col("month").isNotNull()))  # one row per month of this century
     return leads.join(adv, leads["inbound_month"] == adv["month"], "inner").select(
         "lead_id", "month", "advertising_amount"
     )
@@ -172,7 +171,7 @@ def join_left_chain(spark: SparkSession, raw_dir: str) -> DataFrame:
     shares = allocate_costs(attribute_leads(s.leads), s.advertising, s.salary).where(F.col("lead_id").isNotNull())
     ids = s.leads.select("lead_id").where(F.col("lead_id").isNotNull()).distinct()
     parts = ("advertising_cac", "inbound_salary_cac", "outbound_salary_cac")
-    per_lead = shares.groupBy("lead_id").agg(*[F.sum(p).alias(p) for p in parts])
+    per_lead = shares.groupBy("lead_id").agg(*[F.sum(p).alias(p) for p in parts]).checkpoint()  # read by all three joins
     out = ids
     for part in parts:
         out = out.join(per_lead.select("lead_id", part), "lead_id", "left")
@@ -261,21 +260,20 @@ def group_having(spark: SparkSession, raw_dir: str) -> DataFrame:
 def window_partition_count(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every inbound lead row with its form month's row count.
 
-    The per-month total comes from an aggregate (combined map-side) joined back
-    (adaptive execution broadcasts it once it sees its size), not from a
-    window partitioned by month, so a large month is never processed by a
-    single task.
+    The per-month total comes from an aggregate (combined map-side) that is
+    broadcast back, not from a window partitioned by month, so a large month is
+    never processed by a single task.  Four-digit years have 120,000 months.
     """
     inbound = _attributed(spark, raw_dir).where(F.col("sales_channel") == F.lit("Inbound"))
     counts = inbound.groupBy("inbound_month").agg(F.count(F.lit(1)).alias("month_rows"))
-    return inbound.join(counts, "inbound_month").select("lead_id", "inbound_month", "month_rows")
+    return inbound.join(F.broadcast(counts), "inbound_month").select("lead_id", "inbound_month", "month_rows")
 
 
 def window_partition_sum(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every inbound lead row with its form month's total activity score (aggregate + broadcast join)."""
     inbound = _attributed(spark, raw_dir).where(F.col("sales_channel") == F.lit("Inbound"))
     totals = inbound.groupBy("inbound_month").agg(F.sum("activity_score").alias("month_activity"))
-    return inbound.join(totals, "inbound_month").select(
+    return inbound.join(F.broadcast(totals), "inbound_month").select(
         "lead_id", "inbound_month", "activity_score", "month_activity"
     )
 

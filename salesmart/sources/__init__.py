@@ -1,41 +1 @@
-"""Readers for the raw tables and writers for the stored mart objects."""
-
-from salesmart.sources.raw import (
-    EXPENSES_ADVERTISING,
-    EXPENSES_SALARY,
-    LEADS,
-    OPPORTUNITIES,
-    RAW_TABLES,
-    SCHEMAS,
-    read_raw,
-    read_raw_stream,
-    read_raw_tables,
-    table_path,
-)
-from salesmart.sources.store import (
-    materialize_full_refresh,
-    new_version_path,
-    publish_view,
-    read_back,
-    shared_root,
-    store_dir,
-)
-
-__all__ = [
-    "EXPENSES_ADVERTISING",
-    "EXPENSES_SALARY",
-    "LEADS",
-    "OPPORTUNITIES",
-    "RAW_TABLES",
-    "SCHEMAS",
-    "materialize_full_refresh",
-    "new_version_path",
-    "publish_view",
-    "read_back",
-    "read_raw",
-    "read_raw_stream",
-    "read_raw_tables",
-    "shared_root",
-    "store_dir",
-    "table_path",
-]
+"""Readers for the raw tables and the store of mart objects."""

@@ -1,27 +1,30 @@
 """Stored mart objects: full-refresh tables, published views and read-back.
 
-Every refresh writes a table into a brand-new version folder and reads it
-back from there, so a refresh never deletes or overwrites files: the newest
-version simply replaces the earlier rows for everyone who reads it.  A job
-stopped midway leaves only an unfinished folder that nobody reads; rerunning
-writes a fresh version.
-
-The root folder comes from the session: ``spark.checkpoint.dir`` (the shared
-folder a cluster names for lineage cuts), else the SparkContext checkpoint
-directory.  Nothing is ever written to a machine-local temporary folder.
+Every refresh writes a table into a brand-new version folder and then records
+that version as complete. Readers take the version recorded last, in any
+session, so a refresh replaces the earlier rows without deleting files, and a
+refresh stopped midway leaves the earlier version current.
+
+Stored tables lie in the session's warehouse folder, next to the catalog's own
+tables. Scratch data (lineage cuts, stream progress) goes to the checkpoint
+folder instead.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for stored tables, stream checkpoints and lineage cuts."""
+    """Shared folder for stream progress and lineage cuts."""
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
@@ -40,7 +43,7 @@ def store_dir(spark: SparkSession, source_dir: str) -> str:
     Marts of different inputs never share a folder.
     """
     digest = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/salesmart/mart-{digest}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/salesmart/mart-{digest}"
 
 
 def new_version_path(base_dir: str, name: str) -> str:
@@ -49,6 +52,36 @@ def new_version_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}/v-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+_VERSIONS = "path string, recorded_ns long, schema string"
+
+
+def record_version(spark: SparkSession, base_dir: str, name: str, path: str, schema: T.StructType | None = None) -> None:
+    """Make the complete version at ``path`` the current one of object ``name``."""
+    row = spark.createDataFrame([(path, time.time_ns(), schema and schema.json())], _VERSIONS)
+    row.coalesce(1).write.mode("append").parquet(f"{base_dir.rstrip('/')}/{name}/versions")
+
+
+def _current(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    try:
+        versions = spark.read.schema(_VERSIONS).parquet(f"{base_dir.rstrip('/')}/{name}/versions")
+    except AnalysisException as err:
+        raise LookupError(f"{name} was never stored in {base_dir}") from err
+    row = versions.agg(F.max(F.struct("recorded_ns", "path", "schema")).alias("last")).first()
+    return row["last"]["path"], row["last"]["schema"]
+
+
+def current_version(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Folder of the newest complete version of a stored table or model; LookupError if there is none."""
+    return _current(spark, base_dir, name)[0]
+
+
+def read_stored(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """All rows of the newest complete version of table ``name``; LookupError if it was never stored."""
+    path, schema = _current(spark, base_dir, name)
+    fields = T.StructType.fromJson(json.loads(schema))
+    return spark.read.schema(fields).parquet(path).select(*fields.names)
+
+
 def materialize_full_refresh(
     df: DataFrame,
     name: str,
@@ -67,8 +100,8 @@ def materialize_full_refresh(
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
     spark = df.sparkSession
-    stored = spark.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns)
+    record_version(spark, base_dir, name, path, df.schema)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -73,17 +73,19 @@ class BatchLog:
         row = self._committed("snapshot_commits").agg(F.max("batch")).first()
         return None if row is None or row[0] is None else int(row[0])
 
-    def read(self) -> DataFrame:
-        """All committed rows with their ``batch`` number (a snapshot's rows carry its last batch)."""
+    def read(self, last: int | None = None) -> DataFrame:
+        """All committed rows with their ``batch`` number (a snapshot's rows carry its last batch).
+
+        ``last`` leaves out the batches after it.
+        """
         full = T.StructType(list(self.schema.fields) + _PARTS)
         upto = self._snapshot_upto()
         data = self._read(f"{self.root}/data", full)
         if data is None:
             rows = self.spark.createDataFrame([], full)
         else:
-            if upto is not None:
-                data = data.where(F.col("batch") > F.lit(upto))
-            rows = data.join(F.broadcast(self.committed_batches()), ["batch", "attempt"], "left_semi")
+            wanted = (F.col("batch") > (-1 if upto is None else upto)) & (F.lit(True) if last is None else F.col("batch") <= last)
+            rows = data.where(wanted).join(F.broadcast(self.committed_batches().where(wanted)), ["batch", "attempt"], "left_semi")
         if upto is not None:
             snap = self._read(f"{self.root}/snapshots", full)
             chosen = self._committed("snapshot_commits").where(F.col("batch") == F.lit(upto))
@@ -93,7 +95,7 @@ class BatchLog:
         return rows.drop("attempt")
 
     def compact(self, keep) -> int | None:
-        """Snapshot ``keep(self.read())`` as standing for every batch so far; returns that batch.
+        """Snapshot ``keep(rows)`` as standing for every batch so far; returns that batch.
 
         ``keep`` maps the committed rows (with ``batch``) to the rows that
         represent them.  Nothing is removed; older folders are simply no
@@ -103,7 +105,7 @@ class BatchLog:
         if row is None or row[0] is None:
             return None
         upto = int(row[0])
-        rows = keep(self.read()).drop("batch")
+        rows = keep(self.read(last=upto)).drop("batch")  # a batch committed from now on stays outside
         attempt = "a" + uuid.uuid4().hex[:12]
         suffix = f"batch={upto}/attempt={attempt}"
         writer = rows.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields]).write.mode("errorifexists")

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators import staging
-from salesmart.operators.allocation import SHARE_TYPE, allocate, checked_broadcast, pool_row_bound, pool_table
+from salesmart.operators.allocation import SHARE_TYPE, allocate, pool_table
 from salesmart.operators.features import attribute_leads
 from salesmart.sources.raw import LEADS, OPPORTUNITIES, OPPORTUNITIES_SCHEMA, read_raw_stream
 from salesmart.streaming.batchlog import BatchLog, latest_per_key
@@ -219,9 +219,7 @@ class CacAllocationState:
         if not months:
             return
         seen = self.rows.read().where(F.col("sourced_month").isin(months))
-        pools = checked_broadcast(
-            pool_table(seen, self.adv_stg, self.sal_stg), pool_row_bound(self.adv_stg, self.sal_stg)
-        )
+        pools = F.broadcast(pool_table(seen, self.adv_stg, self.sal_stg))
         self.shares.append(allocate(seen, pools), batch_id)
 
     def compact(self) -> None:
