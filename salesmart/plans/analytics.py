@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -387,6 +387,26 @@ def account_lead_components(spark: SparkSession, raw_dir: str) -> DataFrame:
     return linked.unionByName(alone)
 
 
+def lead_holding_periods(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Periods in which one sales rep, or the queue, held a lead, without gaps or overlaps.
+
+    Of several assignments at one moment the largest rep id counts. Windows are
+    per lead, of which each has a few assignments.
+    """
+    log = raw.read_assignments(spark, raw_dir).select(F.trim("lead_id").alias("lead_id"), "rep_id", "assigned_at")
+    known = log.where(F.col("lead_id").isNotNull() & F.col("assigned_at").isNotNull())
+    moments = known.groupBy("lead_id", "assigned_at").agg(F.max("rep_id").alias("rep_id"))
+    in_time = Window.partitionBy("lead_id").orderBy("assigned_at")
+    first = F.row_number().over(in_time) == 1
+    handed = first | ~F.col("rep_id").eqNullSafe(F.lag("rep_id").over(in_time))
+    numbered = moments.withColumn("_handed", handed.cast("int")).withColumn("period_no", F.sum("_handed").over(in_time).cast("int"))
+    periods = numbered.groupBy("lead_id", "period_no").agg(
+        F.max("rep_id").alias("rep_id"), F.min("assigned_at").alias("held_from"), F.count(F.lit(1)).alias("assignments")
+    )
+    until = F.lead("held_from").over(Window.partitionBy("lead_id").orderBy("period_no"))
+    return periods.select("lead_id", "period_no", "rep_id", "held_from", until.alias("held_until"), "assignments")
+
+
 # ---------------------------------------------------------------- estimates
 
 

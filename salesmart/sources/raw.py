@@ -95,6 +95,16 @@ def read_raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(raw_dir, name))
 
 
+ASSIGNMENTS_SCHEMA = T.StructType(
+    [T.StructField("lead_id", _S), T.StructField("rep_id", _S), T.StructField("assigned_at", _TS)]
+)
+
+
+def read_assignments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The log of which sales rep got which lead."""
+    return spark.read.schema(ASSIGNMENTS_SCHEMA).parquet(table_path(raw_dir, "lead_assignments"))
+
+
 def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """All four raw tables, keyed by their names."""
     return {name: read_raw(spark, raw_dir, name) for name in RAW_TABLES}
