@@ -29,7 +29,7 @@ SIMILAR_PERCENT = 80
 FREQUENT_SHINGLES = 100_000
 _LOCAL_REPEATS = 4
 _COUNTED_SHINGLES = 4_000_000
-_MARK_BITS = 256
+_MARK_BITS = 1024
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -73,7 +73,7 @@ def _frequent(docs: DataFrame) -> np.ndarray:
 def _sets_with_prefix(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Size, identity, prefix and marks of the shingle set of every row.
 
-    The marks are the parities of the number of shingles on each of 256 places:
+    The marks are the parities of the number of shingles on each of 1024 places:
     sets that differ in d shingles differ in at most d marks.
     """
 
@@ -108,29 +108,31 @@ def _sets_with_prefix(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text", row_key().alias("row_key")).mapInArrow(summarise, schema)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose whole sets are similar enough, as edges (src, dst)."""
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges between the set ids a and b whose texts have shingle sets that are similar enough."""
+    for batch in batches:
+        for piece in pieces(batch, "text_a"):
+            keep = []
+            for a, b in zip(shingle_sets(piece["text_a"]), shingle_sets(piece["text_b"]), strict=True):
+                common = len(np.intersect1d(a, b, assume_unique=True))
+                keep.append(100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common))
+            found = piece.filter(pa.array(keep))
+            yield pa.RecordBatch.from_arrays([found["a"], found["b"]], names=["src", "dst"])
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                values = [x.view(np.int64) for x in shingle_sets(piece["text"])]
-                yield pa.RecordBatch.from_arrays([piece["set_id"], pa.array(values, pa.list_(pa.int64()))], names=["set_id", "shingles"])
 
-    a, b = (sets.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n_shingles", "marks"))) for x in "ab")
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids whose whole sets are similar enough, as edges (src, dst)."""
+    a, b = (sets.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("row_key", "n_shingles", "marks"))) for x in "ab")
     differing = F.expr(" + ".join(f"bit_count(marks_a[{i}] ^ marks_b[{i}])" for i in range(_MARK_BITS // 64)))
     most = (100 - SIMILAR_PERCENT) * F.expr("n_shingles_a + n_shingles_b")
-    pairs = pairs.distinct().join(a, "a").join(b, "b").where((100 + SIMILAR_PERCENT) * differing <= most).select("a", "b").checkpoint()
+    pairs = pairs.distinct().join(a, "a").join(b, "b").where((100 + SIMILAR_PERCENT) * differing <= most)
+    pairs = pairs.select("a", "b", "row_key_a", "row_key_b").checkpoint()
 
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    holders = sets.join(wanted, "set_id").select("set_id", "row_key").checkpoint()
-    texts = only_keys(docs.select("text", row_key().alias("row_key")), holders, "row_key")
-    whole = texts.join(holders, "row_key").dropDuplicates(["set_id"]).select("text", "set_id").mapInArrow(read, "set_id long, shingles array<long>")
-    first, second = (whole.select(F.col("set_id").alias(x), F.col("shingles").alias(f"in_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("in_a", "in_b"))
-    union = F.size("in_a") + F.size("in_b") - common
-    similar = pairs.join(first, "a").join(second, "b").where(100 * common >= SIMILAR_PERCENT * union)
-    return similar.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    # Texts take half the room of their shingles, and one shuffle of them serves both joins.
+    wanted = pairs.select(F.col("row_key_a").alias("row_key")).union(pairs.select("row_key_b"))
+    texts = only_keys(docs.select("text", row_key().alias("row_key")), wanted, "row_key").dropDuplicates(["row_key"])
+    first, second = (texts.select(F.col("row_key").alias(f"row_key_{x}"), F.col("text").alias(f"text_{x}")) for x in "ab")
+    return pairs.join(first, "row_key_a").join(second, "row_key_b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "src long, dst long")
 
 
 def near_copy_components(docs: DataFrame) -> DataFrame:
@@ -170,8 +172,12 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     # Second pass: pairs that are still apart.
     placed = postings.join(parts, F.col("set_id") == F.col("node"), "left").select(*postings.columns, F.coalesce("component", "set_id").alias("part"))
     mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    open_rows = placed.join(mixed, "shingle", "left_semi").checkpoint()
-    apart = open_rows.alias("x").join(open_rows.alias("y"), "shingle").where(F.expr("x.set_id < y.set_id and x.part <> y.part") & may_link)
+    # A quarter of the marks, folded from all, leaves few pairs that are not similar.
+    folds = [F.expr(" ^ ".join(f"marks[{k}]" for k in range(i, _MARK_BITS // 64, 4))).alias(f"fold_{i}") for i in range(4)]
+    open_rows = placed.join(mixed, "shingle", "left_semi").join(sets.select("set_id", *folds), "set_id").checkpoint()
+    differing = " + ".join(f"bit_count(x.fold_{i} ^ y.fold_{i})" for i in range(4))
+    alike = F.expr(f"{100 + SIMILAR_PERCENT} * ({differing}) <= {100 - SIMILAR_PERCENT} * (x.size + y.size)")
+    apart = open_rows.alias("x").join(open_rows.alias("y"), "shingle").where(F.expr("x.set_id < y.set_id and x.part <> y.part") & may_link & alike)
     more = _verified(apart.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), sets, docs)
     parts = star_components(links.union(more))
 

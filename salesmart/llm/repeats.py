@@ -78,19 +78,21 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = starts - words.first[owner]
             whole = place + WINDOW_WORDS <= words.counts[owner]
             starts, owner, place = starts[whole], owner[whole], place[whole]
-            keys, ids = piece["row_key"].to_numpy()[owner], piece["doc_order"].to_numpy()[owner]
+            keys, ids = piece["row_key"].to_numpy()[owner], piece["doc_id"].fill_null(_FIRST_ID).to_numpy()[owner]
             hashes, later = _combined(runs[starts], np.lexsort((place, keys, ids)), keys.view(np.uint64) + place.astype(np.uint64))
-            yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "doc_order": ids, "row_key": keys, "place": place.astype(np.int32), "repeated": later})
+            yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "doc_id": ids, "row_key": keys, "place": place.astype(np.int32), "repeated": later})
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in pieces(batch, "text"):
             totals, removed, texts = [], [], []
-            for text, places in zip(piece["text"].cast(pa.large_binary()).fill_null(b""), piece["places"], strict=True):
+            for text, places, copied in zip(piece["text"].cast(pa.large_binary()).fill_null(b""), piece["places"], piece["copied"].to_pylist(), strict=True):
                 words = text.as_py().split()  # bytes split at exactly the six white-space characters
-                gone = 0
-                if places.is_valid:
+                gone, keep = 0, []
+                if copied and len(words) >= WINDOW_WORDS:
+                    gone = len(words)
+                elif places.is_valid:
                     starts = places.values.to_numpy()
                     change = np.zeros(len(words) + 1, dtype=np.int64)
                     np.add.at(change, starts, 1)
@@ -106,6 +108,14 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             )
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """row_key of the documents whose whole text an earlier one has: all their windows start earlier."""
+    order = F.struct("doc_id", "row_key")
+    texts = docs.where("text is not null").select(order.alias("order"), "row_key", F.xxhash64("text").alias("long_hash"), F.hash("text").alias("short_hash"))
+    first = texts.groupBy("long_hash", "short_hash").agg(F.min("order").alias("first")).hint("rebalance")
+    return texts.join(first, ["long_hash", "short_hash"]).where("order > first").select("row_key").distinct()
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and the kept text of every row of ``docs`` (doc_id, text).
 
@@ -116,21 +126,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     as one document, and rows that share only their id are ordered by a hash.
     ``docs`` is read more than once, so pass a stored table.
     """
-    doc_order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_FIRST_ID))
-    docs = docs.select("doc_id", "text", row_key().alias("row_key"), doc_order.alias("doc_order"))
+    # Both joins below read the same columns, so that the texts are shuffled once.
+    docs = docs.select("doc_id", "text", row_key().alias("row_key"))
+    copies = _later_copies(docs)
 
     anchors = docs.select("text", "row_key").mapInArrow(_anchors, "hash long, row_key long, place int, repeated boolean")
     alike = F.count(F.lit(1)).over(Window.partitionBy("hash"))
     anchors = anchors.withColumn("alike", alike).where("repeated or alike > 1")
-    around = anchors.groupBy("row_key").agg(F.collect_list("place").alias("places"))
+    around = anchors.groupBy("row_key").agg(F.collect_list("place").alias("places")).join(copies, "row_key", "left_anti")
 
-    windows = docs.join(around, "row_key").select("text", "row_key", "doc_order", "places").mapInArrow(
-        _windows, "hash long, doc_order long, row_key long, place int, repeated boolean"
+    windows = docs.join(around, "row_key").select("doc_id", "text", "row_key", "places").mapInArrow(
+        _windows, "hash long, doc_id long, row_key long, place int, repeated boolean"
     )
-    nth = F.rank().over(Window.partitionBy("hash").orderBy("doc_order", "row_key", "place"))
+    nth = F.rank().over(Window.partitionBy("hash").orderBy("doc_id", "row_key", "place"))
     later = windows.withColumn("nth", nth).where("repeated or nth > 1")
-    covered = later.groupBy("row_key").agg(F.collect_list("place").alias("places"))
+    covered = later.groupBy("row_key").agg(F.collect_list("place").alias("places"), F.lit(False).alias("copied"))
+    covered = covered.union(copies.select("row_key", F.lit(None).cast("array<int>"), F.lit(True)))
 
-    return docs.join(covered, "row_key", "left").select("doc_id", "text", "places").mapInArrow(
+    return docs.join(covered, "row_key", "left").select("doc_id", "text", "places", "copied").mapInArrow(
         _without_repeats, "doc_id long, n_words long, n_removed long, kept string"
     )
