@@ -150,10 +150,11 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     rows = summaries.drop("prefix").checkpoint()
     sets = rows.where("n_shingles > 0").dropDuplicates(["set_id"]).drop("doc_id").checkpoint()
 
-    # Each group posts its prefix once; then its distinct sets take its place.
+    # Each group posts its prefix once; then its distinct sets take its place. The first
+    # shingle always stays: sets of one group must meet even if no other group has it.
     leaders = summaries.where("n_shingles > 0").select("group", "prefix").dropDuplicates(["group"])
     posted = leaders.select("group", F.posexplode("prefix").alias("at", "shingle"))
-    shared = posted.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("groups > 1").drop("groups")
+    shared = posted.withColumn("groups", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("groups > 1 or at = 0").drop("groups")
     postings = shared.join(sets.select("group", "set_id", F.col("n_shingles").alias("size")), "group").drop("group").checkpoint()
     # Sets that first meet at places x.at and y.at have at most the rest of the smaller one in common,
     # and an overlap of p percent of the union is p / (100 + p) of both sizes together.

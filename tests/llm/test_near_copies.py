@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
 from llm.conftest import prose
-from salesmart.llm.near_copies import keep_one_of_each, near_copy_components
+from salesmart.llm.near_copies import keep_one_of_each, near_copy_components, shingle_sets
 
 
 def _shingles(text):
@@ -39,6 +41,36 @@ def test_a_chain_of_small_changes_is_one_group(spark):
     assert sorted((tuple(r)[:3] for r in found.collect()), key=str) == _components(rows)
 
 
+def _prefix(words):
+    found = sorted((shingle_sets(pa.array([" ".join(words)]))[0] >> 1).tolist())
+    return found[: len(found) - -(-80 * len(found) // 100) + 1]
+
+
+def _same_prefix(words, changes, name):
+    """``words`` with so many of them replaced, none of which alters the prefix of its shingle set."""
+    prefix, changed = _prefix(words), list(words)
+    for i in range(0, len(words), 2):
+        for attempt in range(12):
+            tried = [*changed[:i], f"{name}{i}x{attempt}", *changed[i + 1 :]]
+            if changes and _prefix(tried) == prefix:
+                changed, changes = tried, changes - 1
+                break
+    assert not changes
+    return changed
+
+
+def test_links_among_sets_with_one_prefix_are_all_found(spark):
+    rows = []
+    for family in range(8):  # the second and third text of each family link with each other only
+        words = [f"w{family}x{i}" for i in range(200)]
+        for text in (words, far := _same_prefix(words, 14, "far"), _same_prefix(far, 1, "near")):
+            rows.append((len(rows), " ".join(text)))
+    expected = _components(rows)
+    assert len({component for _, _, component in expected}) == 16
+    found = near_copy_components(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((tuple(r)[:3] for r in found.collect()), key=str) == expected
+
+
 def test_one_of_each_group_stays(odd_docs, no_docs):
     kept = keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
