@@ -45,14 +45,15 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     answers = votes.groupBy("conv_id", "turn").agg(best["answers"].alias("answers")).checkpoint()
 
     # Follow the answers to the start of each thread, twice as far in every round.
-    threads = answers.withColumnRenamed("answers", "thread")
+    threads = answers.withColumn("thread", F.col("answers"))
     while True:
         further = threads.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("start"))
-        moved = threads.join(further, ["conv_id", "thread"], "left").select("conv_id", "turn", F.coalesce("start", "thread").alias("thread"), F.isnotnull("start").alias("moved")).checkpoint()
+        moved = threads.join(further, ["conv_id", "thread"], "left").select("conv_id", "turn", "answers", F.coalesce("start", "thread").alias("thread"), F.isnotnull("start").alias("moved")).checkpoint()
         threads = moved.drop("moved")
         if moved.where("moved").isEmpty():
             break
 
+    # Quotes go before the join, so that only the messages' own lines are shuffled.
     own = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~x.rlike(_QUOTE_MARKS)), "\n")
-    linked = rows.join(answers.join(threads, ["conv_id", "turn"]), ["conv_id", "turn"], "left")
-    return linked.select("conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "answers", "role", F.trim(own).alias("text"))
+    linked = rows.withColumn("text", F.trim(own)).join(threads, ["conv_id", "turn"], "left")
+    return linked.select("conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "answers", "role", "text")
