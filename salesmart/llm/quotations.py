@@ -7,6 +7,8 @@ conversation that has it as its own, which tells what a message answers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,13 +47,17 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     answers = votes.groupBy("conv_id", "turn").agg(best["answers"].alias("answers")).checkpoint()
 
     # Follow the answers to the start of each thread, twice as far in every round.
-    threads = answers.withColumn("thread", F.col("answers"))
+    # Conversations whose threads are all complete leave, so long ones cost no extra work on the others.
+    going, complete = answers.withColumn("thread", F.col("answers")), []
     while True:
-        further = threads.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("start"))
-        moved = threads.join(further, ["conv_id", "thread"], "left").select("conv_id", "turn", "answers", F.coalesce("start", "thread").alias("thread"), F.isnotnull("start").alias("moved")).checkpoint()
-        threads = moved.drop("moved")
-        if moved.where("moved").isEmpty():
+        further = going.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("start"))
+        moved = going.join(further, ["conv_id", "thread"], "left").select("conv_id", "turn", "answers", F.coalesce("start", "thread").alias("thread"), F.isnotnull("start").alias("moved")).checkpoint()
+        unfinished = moved.where("moved").select("conv_id").distinct().checkpoint()
+        complete.append(moved.drop("moved").join(unfinished, "conv_id", "left_anti"))
+        if unfinished.isEmpty():
             break
+        going = moved.drop("moved").join(unfinished, "conv_id", "left_semi")
+    threads = reduce(DataFrame.union, complete)
 
     # Quotes go before the join, so that only the messages' own lines are shuffled.
     own = F.array_join(F.filter(F.split("text", "\n"), lambda x: ~x.rlike(_QUOTE_MARKS)), "\n")

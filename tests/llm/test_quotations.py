@@ -28,3 +28,9 @@ def test_replies_follow_what_they_quote(spark):
     assert linked[2, 1] == (1, None, None)
     assert linked[None, 3] == (3, None, "y")
     assert link_quotations(messages.limit(0)).count() == 0
+
+
+def test_long_and_short_chains_end_at_their_first_message(spark):
+    rows = [(conv, turn, "user", f"> part {turn - 1}\npart {turn}") for conv, turns in ((1, 2), (2, 23), (3, 5)) for turn in range(turns)]
+    found = link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((r.conv_id, r.turn, r.thread, r.answers) for r in found) == [(conv, turn, 0, turn - 1 if turn else None) for conv, turn, _, _ in rows]
