@@ -3,7 +3,8 @@
 Documents are read as passages of two neighbouring blocks of words. A randomised
 singular value decomposition of the corpus' TF-IDF table gives each passage and
 each item a short vector; passages close to an item are candidates. A candidate
-is a leak if it holds most of the item's words in order and its answer.
+is a leak if it holds most of the item's words in order and its answer, or nearly
+all of the words. Words are compared by their letters and digits only.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,10 @@ ITEM_TERMS = 12
 LEAST_COSINE = 0.5
 #: Share of an item's words that a leak holds in order.
 LEAST_SHARE = 0.6
-#: The last words of an item count as its answer; a leak holds them as they stand.
+#: The last words of an item count as its answer; a leak holds them one after the other.
 ANSWER_WORDS = 4
+#: With this share of an item's words in order, a text is a leak whatever its answer.
+NEARLY_WHOLE = 0.8
 #: Items are sent to every task, so their number of words is bounded.
 MOST_ITEM_WORDS = 2_000_000
 _PIECE_BYTES = 1 << 18
@@ -45,6 +49,10 @@ class Items:
         return known, at[known]
 
 
+def _split(column: pa.Array) -> Words:
+    return split_words(pc.utf8_lower(column), letters_only=True)
+
+
 def read_items(benchmark: DataFrame) -> Items:
     """Items (item_id, text) as word hashes; those without words are left out.
 
@@ -55,7 +63,7 @@ def read_items(benchmark: DataFrame) -> Items:
     if total > MOST_ITEM_WORDS:
         raise ValueError(f"the benchmark has {total} words; at most {MOST_ITEM_WORDS} are supported")
     table = counted.orderBy("item_id").toArrow().combine_chunks()
-    words = split_words(table["text"].combine_chunks() if len(table) else pa.array([], pa.string()), fold_case=True)
+    words = _split(table["text"].combine_chunks() if len(table) else pa.array([], pa.string()))
     parts = [(i, words.hashes[a:b]) for i, a, b in zip(table["item_id"].to_pylist(), words.first[:-1], words.first[1:], strict=True) if b > a]
     return Items([i for i, _ in parts], [x for _, x in parts], np.unique(words.hashes))
 
@@ -92,7 +100,7 @@ def weigh_terms(texts: DataFrame, items: Items) -> tuple[Items, np.ndarray]:
         found, blocks = np.zeros(size, np.int64), 0
         for batch in batches:
             for piece in pieces(batch, "text"):
-                words = split_words(piece["text"], fold_case=True)
+                words = _split(piece["text"])
                 known, term = items.places(words.hashes)
                 number, text = _blocks(words)
                 pairs = np.unique(number[known] * size + term)
@@ -125,7 +133,7 @@ def fit_projection(texts: DataFrame, items: Items, weights: np.ndarray) -> np.nd
         total = np.zeros((size, DIMENSIONS))
         for batch in batches:
             for piece in pieces(batch, "text", _PIECE_BYTES):
-                words = split_words(piece["text"], fold_case=True)
+                words = _split(piece["text"])
                 known, term = items.places(words.hashes)
                 number, text = _blocks(words)
                 projected = _sums(weighted[term], number[known], len(text))
@@ -170,9 +178,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``share`` is the part of the item's words that the text holds in order from
     about ``first_word`` on. A document is listed once for each item, at its best
-    place. Case of A-Z is ignored. Texts and items that are null or empty match
-    nothing; rows that repeat a document are listed each. ``docs`` is read three
-    times, so pass a stored table.
+    place. Words are runs of letters and digits; case is ignored. Texts and
+    items without words match nothing; rows that repeat a document are listed each.
+    ``docs`` is read three times, so pass a stored table.
     """
     schema = "doc_id long, item_id long, first_word long, share double, row_key long"
     items = read_items(benchmark)
@@ -187,7 +195,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for piece in pieces(batch, "text", _PIECE_BYTES):
-                words = split_words(piece["text"], fold_case=True)
+                words = _split(piece["text"])
                 known, term = items.places(words.hashes)
                 number, text = _blocks(words)
                 passages = _sums(projection[term], number[known], len(text))
@@ -202,7 +210,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     at = start + (block - first_block[doc]) * BLOCK_WORDS
                     near = words.hashes[max(start, at - len(wanted)) : min(end, at + 2 * BLOCK_WORDS + len(wanted))]
                     share = common_in_order(wanted, near) / len(wanted)
-                    if share >= LEAST_SHARE and share > best.get((doc, item), (0, 0))[0] and _holds(near, wanted[-ANSWER_WORDS:]):
+                    if share >= LEAST_SHARE and share > best.get((doc, item), (0, 0))[0] and (share >= NEARLY_WHOLE or _holds(near, wanted[-ANSWER_WORDS:])):
                         best[doc, item] = share, int(at - start)
                 ids, keys = piece["doc_id"].to_pylist(), piece["row_key"].to_pylist()
                 found += [(ids[doc], items.ids[item], at, share, keys[doc]) for (doc, item), (share, at) in best.items()]

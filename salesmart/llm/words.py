@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -84,13 +86,37 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
         start = end
 
 
-def split_words(column: pa.Array, fold_case: bool = False) -> Words:
-    """All words of a text column with a 64-bit hash each; ``fold_case`` lower-cases A-Z."""
+@cache
+def _letters_and_digits() -> np.ndarray:
+    """Whether each code point is a letter, a mark on one, or a digit."""
+    return np.array([category(chr(c))[0] in "LMN" for c in range(0x110000)])
+
+
+def _in_letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to letters or digits."""
+    known = _letters_and_digits()
+    inside = np.r_[known[:128], np.zeros(128, dtype=bool)][data]
+    for size, least, most in ((2, 0xC0, 0xE0), (3, 0xE0, 0xF0), (4, 0xF0, 0xF8)):
+        at = np.flatnonzero((data >= least) & (data < most))
+        code = (data[at] & (0x7F >> size)).astype(np.int64)
+        for k in range(1, size):
+            code = code << 6 | data[at + k] & 0x3F
+        at = at[known[code]]
+        for k in range(size):
+            inside[at + k] = True
+    return inside
+
+
+def split_words(column: pa.Array, fold_case: bool = False, letters_only: bool = False) -> Words:
+    """All words of a text column with a 64-bit hash each; ``fold_case`` lower-cases A-Z.
+
+    With ``letters_only``, words are runs of letters and digits, and all else parts them.
+    """
     data, offsets = text_bytes(column)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(data, none, none, np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64))
-    inside = ~_SPACE[data]
+    inside = _in_letters(data) if letters_only else ~_SPACE[data]
     breaks = offsets[offsets < len(data)]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]

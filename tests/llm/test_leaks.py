@@ -32,3 +32,15 @@ def test_common_words_in_order():
             for j, y in enumerate(b):
                 before, row[j + 1] = row[j + 1], before + 1 if x == y else max(row[j + 1], row[j])
         assert common_in_order(a, b) == row[-1]
+
+
+def test_marks_and_a_changed_answer_hide_no_leak(spark):
+    items = [(i, prose(200 + i, 30).replace("e", "é") + ".") for i in range(3)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    marked = items[0][1].upper() + "%%%"
+    spaced = " — ".join(items[1][1].split())
+    answer_changed = " ".join([*items[2][1].split()[:-2], "changed", items[2][1].split()[-1]])
+    other_item = " ".join([*items[2][1].split()[:15], prose(11, 15)])
+    rows = [(i, f"{prose(30 + i, 60)} {x} {prose(40 + i, 20)}") for i, x in enumerate([marked, spaced, answer_changed, other_item])]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
