@@ -38,13 +38,21 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
+#: A key runs on to its END line or, if that is missing, to the end of its base64 text.
+_KEY_MARGIN = r"""(?:\\[nr]|[\s>#|*"',;\\])*+"""
+_KEY_TEXT = (
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"|(?:{_KEY_MARGIN}(?:Proc-Type|DEK-Info|Version|Comment):[^\n\\]*+)*+"
+    rf"(?:(?:{_KEY_MARGIN}[A-Za-z0-9+/]{{20,}}+={{0,2}})++"
+    rf"(?:{_KEY_MARGIN}[A-Za-z0-9+/]{{1,19}}+={{0,2}}(?=[\"',;]*[^\S\n]*(?:\n|\Z)))?)?)"
+)
 #: Tokens of code hosts, web services and chats, signed web tokens, and private keys.
 SERVICE_RULES = (
     Rule("code_host", r"gh[opsur]_[A-Za-z0-9]{36,}"),
     Rule("web_api", r"AIza[A-Za-z0-9_-]{35}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----" + _KEY_TEXT),
 )
 
 
