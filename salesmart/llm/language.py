@@ -14,14 +14,20 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import pieces
+from salesmart.llm.words import pieces, row_key
 
 DIMENSIONS = 1024
 MAX_LANGUAGES = 1000
 UNDETERMINED = "und"
+#: One of so many parts of the labelled texts is held out to learn usual scores.
+_HELD_OUT_PARTS = 4
+#: Of the held-out texts of a language, this share may score below its bound.
+_BELOW_BOUND = 0.01
+#: No bound is above this share of the usual score, however alike the held-out texts are.
+_MOST_BOUND = 0.5
 
 
 @dataclass
@@ -151,3 +157,45 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     schema = docs.limit(0).withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
     return docs.mapInArrow(predict, schema)
+
+
+def _letter_count() -> Column:
+    return F.length(F.regexp_replace("text", r"\P{L}+", " "))
+
+
+def _usual_score(letters: Column, half: Column) -> Column:
+    """Usual score of a text: it grows with the letters, and its square is a half at ``half`` of them."""
+    return F.sqrt(letters / (letters + half))
+
+
+def least_scores(labelled: DataFrame) -> DataFrame:
+    """lang_pred, half and bound: what a text (doc_id, text, lang) of each language scores at least.
+
+    The bound is a share of the usual score of texts with as many letters. Both
+    come from held-out texts that are predicted as labelled. The row without
+    language holds for languages that have none.
+    """
+    part = F.pmod(row_key(), F.lit(_HELD_OUT_PARTS))
+    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    held_out = identify(labelled.where(part == 0), fit_profiles(labelled.where(part != 0))).where("lang = lang_pred and score > 0")
+    scores = held_out.select("lang_pred", "score", _letter_count().alias("letters")).checkpoint()
+    half = scores.rollup("lang_pred").agg(F.percentile_approx(F.col("letters") * (1 / F.col("score") ** 2 - 1), 0.5).alias("half"))
+    usual = _usual_score(F.col("letters"), F.col("half"))
+    every = scores.unionByName(scores.withColumn("lang_pred", F.lit(None).cast("string")))
+    shares = every.join(F.broadcast(half.withColumnRenamed("lang_pred", "lang")), F.col("lang_pred").eqNullSafe(F.col("lang")))
+    bound = F.least(F.percentile_approx(F.col("score") / usual, _BELOW_BOUND, 100_000), F.lit(_MOST_BOUND))
+    return shares.groupBy("lang_pred").agg(F.first("half").alias("half"), bound.alias("bound"))
+
+
+def in_known_language(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` (doc_id, text, lang) in a language that its labels teach, with ``lang_pred`` and ``score``.
+
+    If no labelled text can be held out, every text with letters stays. ``docs``
+    is read several times, so pass a stored table.
+    """
+    bounds = {r["lang_pred"]: (r["half"], r["bound"]) for r in least_scores(docs).collect()}
+    found = identify(docs, fit_profiles(docs)).where(F.col("score") > 0)
+    if not bounds:
+        return found
+    half, bound = (F.coalesce(F.create_map(*(F.lit(x) for name, row in bounds.items() if name is not None for x in (name, row[k])))[F.col("lang_pred")], F.lit(bounds[None][k])) for k in (0, 1))
+    return found.where(F.col("score") >= bound * _usual_score(_letter_count(), half))
