@@ -24,7 +24,7 @@ BLOCK_WORDS = 24
 DIMENSIONS = 256
 #: An item is represented by so many of its words, those in the fewest blocks.
 ITEM_TERMS = 12
-LEAST_COSINE = 0.5
+LEAST_COSINE = 0.4
 #: Share of an item's words that a leak holds in order.
 LEAST_SHARE = 0.6
 #: The last words of an item count as its answer; a leak holds them one after the other.
