@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, leaks, near_copies, packing, pitman_yor, repeats, secrets, top_k, url_filter
+from salesmart.llm import language, leaks, near_copies, packing, pitman_yor, repeats, secrets, top_k, url_filter, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -38,18 +38,32 @@ def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, folder, "pages"), [*SITE_RULES, *url_filter.TRACKER_RULES])
 
 
+def _finite(vector: str) -> Column:
+    return ~F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five rows with the highest inner product with every 50th embedding.
 
     Components are first cut to steps of 1/256. Vectors that are null or hold a
     null or non-finite component are left out.
     """
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    vectors = _table(spark, folder, "embeddings").where(finite).select("vec_id", steps.alias("vector"))
+    vectors = _table(spark, folder, "embeddings").where(_finite("embedding")).select("vec_id", steps.alias("vector"))
     return top_k.top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight leading components of all, each scaled to variance 1.
+
+    Entries are first cut to steps of 1/1024, which keeps sums exact. Vectors that
+    are null or hold a null or non-finite entry are left out.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    vectors = _table(spark, folder, "embeddings").where(_finite("embedding")).select("vec_id", steps.alias("vector"))
+    return whitening.whiten(vectors, k=8).withColumn("deviation", F.col("deviation").cast("long"))
+
+
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 4096 tokens."""
     parts = packing.token_pieces(_table(spark, folder, "documents"), packing.tokenizer_file())
