@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import language, leaks, near_copies, packing, pitman_yor, repeats, secrets, top_k, url_filter, whitening
+from salesmart.llm import language, leaks, long_matches, near_copies, packing, pitman_yor, repeats, secrets, top_k, url_filter, whitening
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,6 +81,12 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def remove_long_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document in stretches of 200 that occur elsewhere too, and a digest of the rest."""
+    kept = long_matches.remove_long_matches(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document by a language model of four fifths of them."""
     scores = pitman_yor.score_texts(_table(spark, folder, "documents"), _share(5) != 1)
