@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import mix, only_keys, pieces, powers, row_key, text_bytes
+from salesmart.llm.words import mix, only_keys, pieces, powers, row_key, text_bytes, without_keys
 
 MIN_BYTES = 200
-ANCHOR_BYTES = 16
+#: Shorter anchors recur by chance, longer ones lie closer together.
+ANCHOR_BYTES = 40
 #: A suffix array covers at most 2 ** 21 bytes: two ranks and a position then fit one 64-bit number.
 _BITS = 21
 #: Anchors whose different contexts may hold more bytes have their stretches compared one by one, by hash.
@@ -194,7 +195,7 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, keep_first: bool =
     open_ones = distinct.join(alike, "anchor").select(
         "first.row_key", F.struct("anchor", "first.start", "size", (F.col("contexts") * 2 * length > SORTED_BYTES).alias("many")).alias("context")
     )
-    wanted = open_ones.groupBy("row_key").agg(F.collect_list("context").alias("contexts"))
+    wanted = open_ones.groupBy("row_key").agg(F.collect_list("context").alias("contexts")).checkpoint()
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Text of the wanted contexts; where an anchor has many, the hash of every stretch instead."""
@@ -221,7 +222,7 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, keep_first: bool =
                         {"anchor": keys, "text": texts, "doc_id": piece["doc_id"].take(pa.array(who)), "row_key": piece["row_key"].take(pa.array(who)), "start": begin}
                     )
 
-    once = docs.select("doc_id", "text", "row_key").join(wanted, "row_key").dropDuplicates(["row_key"])
+    once = only_keys(docs.select("doc_id", "text", "row_key"), wanted, "row_key").join(wanted, "row_key").dropDuplicates(["row_key"])
     parts = once.select("doc_id", "text", "row_key", "contexts").mapInArrow(cut_out, "anchor long, text binary, doc_id long, row_key long, start long").checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +273,10 @@ def remove_long_matches(docs: DataFrame, length: int = MIN_BYTES, keep_first: bo
     comes before all others. ``docs`` is read more than once, so pass a stored table.
     """
     docs = docs.select("doc_id", "text", row_key().alias("row_key"))
-    spans = repeated_spans(docs, length, keep_first).groupBy("row_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return docs.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    spans = repeated_spans(docs, length, keep_first).groupBy("row_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).checkpoint()
+    # Texts without repeats stay where they are; the others are shuffled to their spans.
+    touched = only_keys(docs, spans, "row_key").join(spans, "row_key", "left")
+    alone = without_keys(docs, spans, "row_key").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return touched.unionByName(alone).select("doc_id", "text", "spans").mapInArrow(
         _without_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -177,3 +177,12 @@ def only_keys(docs: DataFrame, keys: DataFrame, key: str, bits: int = 23) -> Dat
     marks = keys.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
     chosen = docs.join(F.broadcast(marks), word == F.col("_word"))
     return chosen.where(F.expr("shiftright(_marks, cast(pmod(pmod(xxhash64(`" + key + f"`), {1 << bits}), 32) as int)) & 1") == 1).drop("_word", "_marks")
+
+
+def without_keys(docs: DataFrame, keys: DataFrame, key: str, bits: int = 23) -> DataFrame:
+    """Rows whose ``key`` surely isn't in ``keys``: all those that ``only_keys`` leaves out."""
+    place = F.pmod(F.xxhash64(key), F.lit(1 << bits))
+    word, bit = (place / 32).cast("int"), F.pmod(place, F.lit(32)).cast("int")
+    marks = keys.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_marks"))
+    marked = docs.withColumn("_place", place).join(F.broadcast(marks), (F.col("_place") / 32).cast("int") == F.col("_word"), "left")
+    return marked.where("coalesce(shiftright(_marks, cast(pmod(_place, 32) as int)) & 1, 0) = 0").drop("_word", "_marks", "_place")
