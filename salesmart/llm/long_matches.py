@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import mix, only_keys, pieces, powers, row_key, text_bytes, without_keys
+from salesmart.llm.words import mix, only_keys, pieces, powers, row_key, text_bytes, whole_groups, without_keys
 
 MIN_BYTES = 200
 #: Shorter anchors recur by chance, longer ones lie closer together.
@@ -152,25 +152,6 @@ def text_bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def _by_anchor(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
-    """Rows sorted by anchor in tables of about ``limit`` bytes of text that never part an anchor."""
-    held, size = [], 0
-    for batch in batches:
-        anchors = batch["anchor"].to_numpy()
-        start = 0
-        for cut in [*(np.flatnonzero(np.diff(anchors)) + 1).tolist(), len(batch)]:
-            new = not held or held[-1]["anchor"][-1].as_py() != anchors[start] if start == 0 else True
-            if new and size >= limit:
-                yield pa.Table.from_batches(held)
-                held, size = [], 0
-            part = batch.slice(start, cut - start)
-            held.append(part)
-            size += text_bytes_of(part["text"])[1][-1]
-            start = cut
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, keep_first: bool = False) -> DataFrame:
     """(row_key, start, stop): bytes of ``docs`` (doc_id, text, row_key) in stretches that occur elsewhere too.
 
@@ -226,7 +207,7 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, keep_first: bool =
     parts = once.select("doc_id", "text", "row_key", "contexts").mapInArrow(cut_out, "anchor long, text binary, doc_id long, row_key long, start long").checkpoint()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_repeated_spans(group, length, keep_first) for group in _by_anchor(batches, 1 << (_BITS - 2)))
+        return (_repeated_spans(group, length, keep_first) for group in whole_groups(batches, "anchor", 1 << (_BITS - 2), "text"))
 
     sorted_out = parts.where("text is not null").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, _SPAN)
 

@@ -14,6 +14,7 @@ from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +87,28 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
         start = end
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, limit: int, text: str | None = None) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in tables that never part a group.
+
+    A table is closed at the first group after ``limit`` rows, or bytes of the binary column ``text``.
+    """
+    held, size, last = [], 0, None
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        sizes = pc.binary_length(batch[text]).to_numpy() if text else np.ones(len(batch), dtype=np.int64)
+        before = size + np.cumsum(sizes) - sizes
+        start = 0
+        for cut in np.flatnonzero(keys != np.r_[keys[:1] if last is None else last, keys[:-1]]).tolist():
+            if before[cut] >= limit:
+                yield pa.Table.from_batches([*held, batch.slice(start, cut - start)])
+                held, start = [], cut
+                before -= before[cut]
+        held.append(batch.slice(start))
+        size, last = int(before[-1] + sizes[-1]) if len(batch) else size, keys[-1] if len(batch) else last
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 @cache
 def _letters_and_digits() -> np.ndarray:
     """Whether each code point is a letter, a mark on one, or a digit."""
