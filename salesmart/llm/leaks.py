@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import Words, owners, pieces, row_key, split_words
+from salesmart.llm.words import Words, text_numbers, pieces, row_key, split_words
 
 BLOCK_WORDS = 24
 DIMENSIONS = 256
@@ -71,9 +71,9 @@ def read_items(benchmark: DataFrame) -> Items:
 def _blocks(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Block number of every word, and the text of every block."""
     counts = -(-words.counts // BLOCK_WORDS)
-    owner = owners(words.first)
+    text_no = text_numbers(words.first)
     before = np.cumsum(counts) - counts
-    return before[owner] + (np.arange(len(owner)) - words.first[owner]) // BLOCK_WORDS, np.repeat(np.arange(len(counts)), counts)
+    return before[text_no] + (np.arange(len(text_no)) - words.first[text_no]) // BLOCK_WORDS, np.repeat(np.arange(len(counts)), counts)
 
 
 def _sums(vectors: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:

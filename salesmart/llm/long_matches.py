@@ -55,18 +55,18 @@ def _contexts(piece: pa.RecordBatch, length: int) -> pa.RecordBatch:
         least = np.minimum(least[: len(least) - step], least[step:])
         width += step
     anchor = (least[:count] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    owner = np.repeat(np.arange(len(piece)), np.diff(offsets))[:count]
-    whole = np.flatnonzero(np.arange(count) + length <= offsets[owner + 1])
+    text_no = np.repeat(np.arange(len(piece)), np.diff(offsets))[:count]
+    whole = np.flatnonzero(np.arange(count) + length <= offsets[text_no + 1])
     first = np.flatnonzero(np.r_[True, (np.diff(anchor[whole]) != 0) | (np.diff(whole) != 1)][: len(whole)])
     starts, last = whole[first], whole[np.r_[first[1:], len(whole)][: len(first)] - 1]
     return pa.RecordBatch.from_pydict(
         {
             "anchor": hashes(anchor[starts], anchor[starts] + ANCHOR_BYTES).view(np.int64),
             "context": hashes(starts, last + length).view(np.int64),
-            "doc_id": piece["doc_id"].take(pa.array(owner[starts])),
-            "row_key": piece["row_key"].take(pa.array(owner[starts])),
-            "start": starts - offsets[owner[starts]],
-            "stop": last + length - offsets[owner[starts]],
+            "doc_id": piece["doc_id"].take(pa.array(text_no[starts])),
+            "row_key": piece["row_key"].take(pa.array(text_no[starts])),
+            "start": starts - offsets[text_no[starts]],
+            "stop": last + length - offsets[text_no[starts]],
         }
     )
 
@@ -122,21 +122,21 @@ def _repeated_spans(contexts: pa.Table, length: int, keep_first: bool) -> pa.Rec
     data, offsets = text_bytes_of(contexts["text"].combine_chunks())
     order, ranks = suffix_order(data, length)
     sizes = np.diff(offsets)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
+    text_no = np.repeat(np.arange(len(sizes)), sizes)
     ids = contexts["doc_id"].fill_null(_NO_ID).to_numpy()
     keys, starts = contexts["row_key"].to_numpy(), contexts["start"].to_numpy()
     rank_of = np.empty(len(sizes), dtype=np.int64)
     rank_of[np.lexsort((starts, keys, ids))] = np.arange(len(sizes))
-    whole = np.arange(len(data)) + length <= offsets[owner + 1]
+    whole = np.arange(len(data)) + length <= offsets[text_no + 1]
     order = order[whole[order]]
-    positions = rank_of[owner[order]] << _BITS | order
+    positions = rank_of[text_no[order]] << _BITS | order
     again = has_earlier_match(ranks[order], positions)
     if not keep_first:
         again |= has_earlier_match(ranks[order], -positions)
     found = np.sort(order[again])
-    first = np.r_[True, (np.diff(found) != 1) | (np.diff(owner[found]) != 0)][: len(found)]
+    first = np.r_[True, (np.diff(found) != 1) | (np.diff(text_no[found]) != 0)][: len(found)]
     opened, closed = found[first], found[np.r_[first[1:], True][: len(found)]]
-    at = owner[opened]
+    at = text_no[opened]
     return pa.RecordBatch.from_pydict(
         {"row_key": keys[at], "start": starts[at] + opened - offsets[at], "stop": starts[at] + closed - offsets[at] + length}
     )
@@ -184,10 +184,10 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, keep_first: bool =
             for piece in pieces(batch, "text"):
                 data, offsets = text_bytes(piece["text"])
                 lists = piece["contexts"]
-                owner = np.repeat(np.arange(len(piece)), lists.value_lengths().to_numpy())
+                text_no = np.repeat(np.arange(len(piece)), lists.value_lengths().to_numpy())
                 anchor, start, size, many = (x.to_numpy(zero_copy_only=False) for x in lists.flatten().flatten())
                 for chosen in (many, ~many):
-                    who, begin, long = owner[chosen], start[chosen], size[chosen]
+                    who, begin, long = text_no[chosen], start[chosen], size[chosen]
                     if chosen is many:
                         stretches = long - length + 1
                         inside = np.arange(stretches.sum()) - np.repeat(np.cumsum(stretches) - stretches, stretches)

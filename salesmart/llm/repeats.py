@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.words import mix, owners, pieces, row_key, split_words, window_hashes
+from salesmart.llm.words import mix, text_numbers, pieces, row_key, split_words, window_hashes
 
 WINDOW_WORDS = 20
 PERIOD = 13
@@ -49,12 +49,12 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batch, "text", _COMBINED_BYTES):
             words = split_words(piece["text"])
             runs = window_hashes(words.hashes, ANCHOR_WORDS)
-            owner = owners(words.first)[: len(runs)]
-            place = np.arange(len(runs)) - words.first[owner]
-            counts = words.counts[owner]
+            text_no = text_numbers(words.first)[: len(runs)]
+            place = np.arange(len(runs)) - words.first[text_no]
+            counts = words.counts[text_no]
             chosen = np.isin(place % PERIOD, COVER) & (place + ANCHOR_WORDS <= counts) & (counts >= WINDOW_WORDS)
-            runs, owner, place = runs[chosen], owner[chosen], place[chosen]
-            keys = piece["row_key"].to_numpy()[owner]
+            runs, text_no, place = runs[chosen], text_no[chosen], place[chosen]
+            keys = piece["row_key"].to_numpy()[text_no]
             hashes, later = _combined(runs, np.arange(len(runs)), keys.view(np.uint64) + place.astype(np.uint64))
             repeated = later | np.isin(runs, runs[later])
             yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "row_key": keys, "place": place.astype(np.int32), "repeated": repeated})
@@ -68,17 +68,17 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = split_words(piece["text"])
             runs = window_hashes(words.hashes, WINDOW_WORDS)
             anchors = piece["places"]
-            owner = np.repeat(np.arange(len(piece)), anchors.value_lengths().to_numpy())
-            at = words.first[owner] + anchors.flatten().to_numpy()
+            text_no = np.repeat(np.arange(len(piece)), anchors.value_lengths().to_numpy())
+            at = words.first[text_no] + anchors.flatten().to_numpy()
             opened = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-            np.add.at(opened, np.maximum(at - PERIOD + 1, words.first[owner]), 1)
+            np.add.at(opened, np.maximum(at - PERIOD + 1, words.first[text_no]), 1)
             np.add.at(opened, at + 1, -1)
             starts = np.flatnonzero(np.cumsum(opened)[: len(runs)] > 0)
-            owner = owners(words.first)[starts]
-            place = starts - words.first[owner]
-            whole = place + WINDOW_WORDS <= words.counts[owner]
-            starts, owner, place = starts[whole], owner[whole], place[whole]
-            keys, ids = piece["row_key"].to_numpy()[owner], piece["doc_id"].fill_null(_FIRST_ID).to_numpy()[owner]
+            text_no = text_numbers(words.first)[starts]
+            place = starts - words.first[text_no]
+            whole = place + WINDOW_WORDS <= words.counts[text_no]
+            starts, text_no, place = starts[whole], text_no[whole], place[whole]
+            keys, ids = piece["row_key"].to_numpy()[text_no], piece["doc_id"].fill_null(_FIRST_ID).to_numpy()[text_no]
             hashes, later = _combined(runs[starts], np.lexsort((place, keys, ids)), keys.view(np.uint64) + place.astype(np.uint64))
             yield pa.RecordBatch.from_pydict({"hash": hashes.view(np.int64), "doc_id": ids, "row_key": keys, "place": place.astype(np.int32), "repeated": later})
 

@@ -179,7 +179,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(found)
 
 
-def owners(first: np.ndarray) -> np.ndarray:
+def text_numbers(first: np.ndarray) -> np.ndarray:
     """Text number of every word."""
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
 
