@@ -59,7 +59,7 @@ FACT_COLUMNS = (
     "sales_text_count",
     "sales_email_count",
     "activity_score",
-    "predicted_sales_with_owner_amount",
+    "predicted_sales_amount",
     "annual_account_value",
     "advertising_cac",
     "inbound_salary_cac",

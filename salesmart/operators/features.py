@@ -111,7 +111,7 @@ def with_list_segments(df: DataFrame) -> DataFrame:
 
 
 def account_value(
-    amount: str | Column = "predicted_sales_with_owner_amount",
+    amount: str | Column = "predicted_sales_amount",
     rate: Decimal = TAKE_RATE,
     fee: int = MONTHLY_FEE,
     periods: int = PERIODS_PER_YEAR,

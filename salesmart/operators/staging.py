@@ -9,10 +9,11 @@ the quality jobs instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import currency_label, money_amount, month_start, repaired_date
+from salesmart.sources.raw import PREDICTED_SALES
 
 LEADS_STG_COLUMNS = (
     "lead_id",
@@ -27,7 +28,7 @@ LEADS_STG_COLUMNS = (
     "last_sales_call_ts",
     "last_sales_activity_ts",
     "last_sales_email_ts",
-    "predicted_sales_with_owner_amount",
+    "predicted_sales_amount",
     "marketplaces_used_json",
     "online_ordering_used_json",
     "cuisine_types_json",
@@ -52,10 +53,11 @@ OPPORTUNITIES_STG_COLUMNS = (
 )
 
 
-def stage_leads(raw_leads: DataFrame, on_error: str = "null") -> DataFrame:
+def stage_leads(raw_leads: DataFrame, on_error: str = "null", also: tuple[Column, ...] = ()) -> DataFrame:
     """Trim the two ids and three list texts, repair the form date, read the amount.
 
     ``on_error="raise"`` fails on text that is no date or amount instead of nulling it.
+    ``also`` adds columns made from the raw ones.
     """
     return raw_leads.select(
         F.trim("lead_id").alias("lead_id"),
@@ -70,13 +72,14 @@ def stage_leads(raw_leads: DataFrame, on_error: str = "null") -> DataFrame:
         F.col("last_sales_call_date").alias("last_sales_call_ts"),
         F.col("last_sales_activity_date").alias("last_sales_activity_ts"),
         F.col("last_sales_email_date").alias("last_sales_email_ts"),
-        money_amount("predicted_sales_with_owner", on_error).alias("predicted_sales_with_owner_amount"),
+        money_amount(PREDICTED_SALES, on_error).alias("predicted_sales_amount"),
         F.trim("marketplaces_used").alias("marketplaces_used_json"),
         F.trim("online_ordering_used").alias("online_ordering_used_json"),
         F.trim("cuisine_types").alias("cuisine_types_json"),
         "location_count",
         "connected_with_decision_maker",
         "status",
+        *also,
     )
 
 
@@ -108,16 +111,17 @@ def stage_opportunities(raw_opportunities: DataFrame, on_error: str = "null") ->
     return clean_opportunities(raw_opportunities, on_error).distinct()
 
 
-def stage_expenses_advertising(raw: DataFrame, on_error: str = "null") -> DataFrame:
+def stage_expenses_advertising(raw: DataFrame, on_error: str = "null", also: tuple[Column, ...] = ()) -> DataFrame:
     """Month label as a date, currency label and numeric advertising amount."""
     return raw.select(
         month_start("month", on_error).alias("month"),
         currency_label("advertising").alias("currency"),
         money_amount("advertising", on_error).alias("advertising_amount"),
+        *also,
     )
 
 
-def stage_expenses_salary(raw: DataFrame, on_error: str = "null") -> DataFrame:
+def stage_expenses_salary(raw: DataFrame, on_error: str = "null", also: tuple[Column, ...] = ()) -> DataFrame:
     """Month label as a date plus currency label and amount of both sales teams."""
     return raw.select(
         month_start("month", on_error).alias("month"),
@@ -125,4 +129,5 @@ def stage_expenses_salary(raw: DataFrame, on_error: str = "null") -> DataFrame:
         money_amount("outbound_sales_team", on_error).alias("outbound_amount"),
         currency_label("inbound_sales_team").alias("inbound_currency"),
         money_amount("inbound_sales_team", on_error).alias("inbound_amount"),
+        *also,
     )

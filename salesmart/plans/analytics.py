@@ -315,7 +315,7 @@ def quarantine_unreadable_values(spark: SparkSession, raw_dir: str) -> DataFrame
             "lead_id",
             [
                 ("form_submission_date", repaired_date("form_submission_date")),
-                ("predicted_sales_with_owner", money_amount("predicted_sales_with_owner")),
+                (raw.PREDICTED_SALES, money_amount(raw.PREDICTED_SALES)),
             ],
         ),
         Q.unreadable_values(
@@ -435,10 +435,10 @@ def approx_distinct_leads_by_month(spark: SparkSession, raw_dir: str) -> DataFra
 
 def approx_predicted_sales_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of predicted monthly sales per channel (Greenwald-Khanna sketch)."""
-    rows = attribute_leads(stage_leads(spark, raw_dir)).where(F.col("predicted_sales_with_owner_amount").isNotNull())
+    rows = attribute_leads(stage_leads(spark, raw_dir)).where(F.col("predicted_sales_amount").isNotNull())
     agg = rows.groupBy("sales_channel").agg(
         F.count(F.lit(1)).alias("amount_rows"),
-        F.percentile_approx("predicted_sales_with_owner_amount", [0.5, 0.9, 0.99], 10000).alias("_q"),
+        F.percentile_approx("predicted_sales_amount", [0.5, 0.9, 0.99], 10000).alias("_q"),
     )
     dec = T.DecimalType(18, 2)
     return agg.select(
@@ -475,7 +475,7 @@ def cac_cent_allocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- learned scores
 
 
-def _save_model_and_figures(spark: SparkSession, raw_dir: str, name: str, model, figures: dict) -> None:
+def save_model_and_figures(spark: SparkSession, raw_dir: str, name: str, model, figures: dict) -> None:
     """Keep the fitted model for later scoring and store (and log) its hold-out figures."""
     logging.getLogger(__name__).info(
         "%s hold-out: %s", name, ", ".join(f"{k}={v:.4f}" for k, v in figures.items())
@@ -491,7 +491,7 @@ def _save_model_and_figures(spark: SparkSession, raw_dir: str, name: str, model,
 def lead_win_propensity(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Probability that a lead's deal is won, learned from closed deals; model and hold-out figures kept."""
     result = win_propensity(lead_fact(spark, raw_dir))
-    _save_model_and_figures(
+    save_model_and_figures(
         spark,
         raw_dir,
         "lead_win_propensity",
@@ -509,7 +509,7 @@ def predicted_sales_imputation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Predicted monthly sales and account value filled in for leads that lack them."""
     leads = with_list_segments(attribute_leads(stage_leads(spark, raw_dir)))
     result = impute_predicted_sales(leads)
-    _save_model_and_figures(
+    save_model_and_figures(
         spark,
         raw_dir,
         "predicted_sales_imputation",
@@ -549,8 +549,8 @@ def clean_money_amounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     t = raw.read_raw_tables(spark, raw_dir)
     parts = [
         t[raw.LEADS].select(F.lit("leads").alias("source_table"), F.trim("lead_id").alias("record_id"),
-                            F.lit("predicted_sales_with_owner").alias("source_column"),
-                            F.col("predicted_sales_with_owner").alias("raw_value")),
+                            F.lit(raw.PREDICTED_SALES).alias("source_column"),
+                            F.col(raw.PREDICTED_SALES).alias("raw_value")),
         t[raw.EXPENSES_ADVERTISING].select(F.lit("expenses_advertising").alias("source_table"),
                                            F.col("month").alias("record_id"), F.lit("advertising").alias("source_column"),
                                            F.col("advertising").alias("raw_value")),
@@ -631,7 +631,7 @@ def score_activity(spark: SparkSession, raw_dir: str) -> DataFrame:
 def value_accounts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Annual account value of every staged lead row from its predicted monthly sales."""
     return stage_leads(spark, raw_dir).select(
-        "lead_id", "predicted_sales_with_owner_amount", account_value().alias("annual_account_value")
+        "lead_id", "predicted_sales_amount", account_value().alias("annual_account_value")
     )
 
 

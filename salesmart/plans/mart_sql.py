@@ -10,6 +10,8 @@ propagates null explicitly, regular expressions replace globally and
 
 from __future__ import annotations
 
+from salesmart.sources.raw import PREDICTED_SALES
+
 _STAGE_LEADS = """
 leads_stg AS (
     SELECT
@@ -25,8 +27,8 @@ leads_stg AS (
         last_sales_call_date AS last_sales_call_ts,
         last_sales_activity_date AS last_sales_activity_ts,
         last_sales_email_date AS last_sales_email_ts,
-        TRY_CAST(replace(regexp_replace(predicted_sales_with_owner, '[^0-9,]', '', 'g'), ',', '.')
-                 AS DECIMAL(18,2)) AS predicted_sales_with_owner_amount,
+        TRY_CAST(replace(regexp_replace(""" + PREDICTED_SALES + """, '[^0-9,]', '', 'g'), ',', '.')
+                 AS DECIMAL(18,2)) AS predicted_sales_amount,
         trim(marketplaces_used, ' ') AS marketplaces_used_json,
         trim(online_ordering_used, ' ') AS online_ordering_used_json,
         trim(cuisine_types, ' ') AS cuisine_types_json,
@@ -166,8 +168,8 @@ fact AS (
         o.how_did_you_hear_about_us_c, o.account_id, o.created_ts, o.close_date,
         b.form_submission_date, b.outbound_activity_ts, b.sourced_month,
         b.sales_call_count, b.sales_text_count, b.sales_email_count, b.activity_score,
-        b.predicted_sales_with_owner_amount,
-        CAST((b.predicted_sales_with_owner_amount * 0.05 + 500) * 12 AS DECIMAL(25,4)) AS annual_account_value,
+        b.predicted_sales_amount,
+        CAST((b.predicted_sales_amount * 0.05 + 500) * 12 AS DECIMAL(25,4)) AS annual_account_value,
         CAST(b.adv_raw AS DECIMAL(38,6)) AS advertising_cac,
         CAST(b.in_raw AS DECIMAL(38,6)) AS inbound_salary_cac,
         CAST(b.out_raw AS DECIMAL(38,6)) AS outbound_salary_cac,

@@ -311,8 +311,8 @@ def fn_regexp_replace(spark: SparkSession, raw_dir: str) -> DataFrame:
     return leads.select(
         F.trim("lead_id").alias("lead_id"),
         F.regexp_replace("form_submission_date", "^00", "20").alias("century_fixed"),
-        F.regexp_replace("predicted_sales_with_owner", "[^0-9,]", "").alias("money_digits"),
-        F.regexp_replace("predicted_sales_with_owner", "[0-9,]", "").alias("money_label"),
+        F.regexp_replace(raw.PREDICTED_SALES, "[^0-9,]", "").alias("money_digits"),
+        F.regexp_replace(raw.PREDICTED_SALES, "[0-9,]", "").alias("money_label"),
         F.regexp_replace("cuisine_types", LIST_PUNCTUATION, "").alias("list_bare"),
     )
 
@@ -320,7 +320,7 @@ def fn_regexp_replace(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fn_replace(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Comma decimal mark turned into a point in the kept digits of every predicted-sales text."""
     leads = raw.read_raw(spark, raw_dir, raw.LEADS)
-    digits = F.regexp_replace("predicted_sales_with_owner", "[^0-9,]", "")
+    digits = F.regexp_replace(raw.PREDICTED_SALES, "[^0-9,]", "")
     return leads.select(F.trim("lead_id").alias("lead_id"), F.replace(digits, F.lit(","), F.lit(".")).alias("amount_text"))
 
 
@@ -378,7 +378,7 @@ def fn_to_date(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fn_cast(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Repaired form-date text cast to a date and money digits cast to ``decimal(18,2)``."""
     leads = raw.read_raw(spark, raw_dir, raw.LEADS)
-    amount = F.replace(F.regexp_replace("predicted_sales_with_owner", "[^0-9,]", ""), F.lit(","), F.lit("."))
+    amount = F.replace(F.regexp_replace(raw.PREDICTED_SALES, "[^0-9,]", ""), F.lit(","), F.lit("."))
     return leads.select(
         F.trim("lead_id").alias("lead_id"),
         repaired_date_text("form_submission_date").try_cast("date").alias("form_submission_date"),
@@ -412,7 +412,7 @@ def fn_nullif(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fn_arithmetic(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Activity score (integer sum) and annual account value (exact decimal arithmetic) per lead row."""
     return _attributed(spark, raw_dir).select(
-        "lead_id", "activity_score", "predicted_sales_with_owner_amount",
+        "lead_id", "activity_score", "predicted_sales_amount",
         account_value().alias("annual_account_value"),
     )
 

@@ -7,6 +7,7 @@ independently of the Spark code, and the tests compare the two.
 from __future__ import annotations
 
 from salesmart.plans.mart_sql import MART_CTES, REFERENCE_SQL as MART_SQL, _amount, _month, _list_count
+from salesmart.sources.raw import PREDICTED_SALES
 
 _TRIM_ID = "trim(lead_id, ' ')"
 _BARE = "regexp_replace({c}, '[\\[\\]'']', '', 'g')"
@@ -64,16 +65,16 @@ FROM attributed2""",
        CASE WHEN regexp_matches(form_submission_date, '^[0-9]{{4}}') THEN regexp_extract(form_submission_date, '^[0-9]{{4}}')
        END AS year_digits FROM leads""",
     "fn_regexp_replace": f"""SELECT {_TRIM_ID} AS lead_id, regexp_replace(form_submission_date, '^00', '20') AS century_fixed,
-       regexp_replace(predicted_sales_with_owner, '[^0-9,]', '', 'g') AS money_digits,
-       regexp_replace(predicted_sales_with_owner, '[0-9,]', '', 'g') AS money_label,
+       regexp_replace({PREDICTED_SALES}, '[^0-9,]', '', 'g') AS money_digits,
+       regexp_replace({PREDICTED_SALES}, '[0-9,]', '', 'g') AS money_label,
        {_BARE.format(c='cuisine_types')} AS list_bare FROM leads""",
     "fn_replace": f"""SELECT {_TRIM_ID} AS lead_id,
-       replace(regexp_replace(predicted_sales_with_owner, '[^0-9,]', '', 'g'), ',', '.') AS amount_text FROM leads""",
+       replace(regexp_replace({PREDICTED_SALES}, '[^0-9,]', '', 'g'), ',', '.') AS amount_text FROM leads""",
     "fn_cast": f"""SELECT {_TRIM_ID} AS lead_id,
        TRY_CAST(CASE WHEN regexp_matches(form_submission_date, '^00[0-9]{{2}}')
                      THEN '20' || substr(form_submission_date, 3) ELSE form_submission_date END AS DATE)
            AS form_submission_date,
-       {_amount('predicted_sales_with_owner')} AS amount FROM leads""",
+       {_amount(PREDICTED_SALES)} AS amount FROM leads""",
     "fn_to_date": f"""SELECT month AS label, {_month('month')} AS month FROM expenses_advertising
 UNION ALL SELECT month, {_month('month')} FROM expenses_salary_and_commissions""",
     "fn_concat": _with(_TOKENS, "SELECT lead_id, token, lead_id || trim(token, ' ') AS key_text FROM tokens"),
@@ -91,8 +92,8 @@ UNION ALL SELECT month, {_month('month')} FROM expenses_salary_and_commissions""
     "fn_coalesce": _with("", "SELECT lead_id, inbound_month, outbound_month, sourced_month FROM attributed2"),
     "fn_arithmetic": _with(
         "",
-        """SELECT lead_id, activity_score, predicted_sales_with_owner_amount,
-       CAST((predicted_sales_with_owner_amount * 0.05 + 500) * 12 AS DECIMAL(25,4)) AS annual_account_value
+        """SELECT lead_id, activity_score, predicted_sales_amount,
+       CAST((predicted_sales_amount * 0.05 + 500) * 12 AS DECIMAL(25,4)) AS annual_account_value
 FROM attributed2""",
     ),
     "group_by_all_count": _with("", "SELECT sales_channel, status, count(*) AS n FROM attributed2 GROUP BY ALL"),
@@ -146,8 +147,8 @@ SELECT 'opportunities', trim(opportunity_id, ' '), 'close_date', close_date,
                      ELSE close_date END AS DATE) FROM opportunities""",
     ),
     "clean_money_amounts": f"""SELECT 'leads' AS source_table, trim(lead_id, ' ') AS record_id,
-       'predicted_sales_with_owner' AS source_column, predicted_sales_with_owner AS raw_value,
-       {_amount('predicted_sales_with_owner')} AS amount FROM leads
+       '{PREDICTED_SALES}' AS source_column, {PREDICTED_SALES} AS raw_value,
+       {_amount(PREDICTED_SALES)} AS amount FROM leads
 UNION ALL SELECT 'expenses_advertising', month, 'advertising', advertising, {_amount('advertising')}
 FROM expenses_advertising
 UNION ALL SELECT 'expenses_salary_and_commissions', month, 'outbound_sales_team', outbound_sales_team,
@@ -164,8 +165,8 @@ UNION ALL SELECT 'expenses_salary_and_commissions', month, {_month('month')} FRO
     "score_activity": _with("", "SELECT lead_id, activity_score FROM attributed2"),
     "value_accounts": _with(
         "",
-        """SELECT lead_id, predicted_sales_with_owner_amount,
-       CAST((predicted_sales_with_owner_amount * 0.05 + 500) * 12 AS DECIMAL(25,4)) AS annual_account_value
+        """SELECT lead_id, predicted_sales_amount,
+       CAST((predicted_sales_amount * 0.05 + 500) * 12 AS DECIMAL(25,4)) AS annual_account_value
 FROM leads_stg""",
     ),
     "allocate_equal": _with(

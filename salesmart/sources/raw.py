@@ -16,6 +16,9 @@ OPPORTUNITIES = "opportunities"
 EXPENSES_ADVERTISING = "expenses_advertising"
 EXPENSES_SALARY = "expenses_salary_and_commissions"
 
+#: Column of expected monthly sales, as the export names it.
+PREDICTED_SALES = "predicted_sales_with_owner"
+
 RAW_TABLES = (LEADS, OPPORTUNITIES, EXPENSES_ADVERTISING, EXPENSES_SALARY)
 
 _S, _L, _B, _TS = T.StringType(), T.LongType(), T.BooleanType(), T.TimestampNTZType()
@@ -34,7 +37,7 @@ LEADS_SCHEMA = T.StructType(
         T.StructField("last_sales_call_date", _TS),
         T.StructField("last_sales_activity_date", _TS),
         T.StructField("last_sales_email_date", _TS),
-        T.StructField("predicted_sales_with_owner", _S),
+        T.StructField(PREDICTED_SALES, _S),
         T.StructField("marketplaces_used", _S),
         T.StructField("online_ordering_used", _S),
         T.StructField("cuisine_types", _S),
@@ -105,6 +108,31 @@ def read_assignments(spark: SparkSession, raw_dir: str) -> DataFrame:
     return spark.read.schema(ASSIGNMENTS_SCHEMA).parquet(table_path(raw_dir, "lead_assignments"))
 
 
+EXCHANGE_RATES_SCHEMA = T.StructType(
+    [T.StructField("month", _S), T.StructField("reais_per_dollar", T.DecimalType(9, 4))]
+)
+
+BOOKINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("booking_id", _S),
+        T.StructField("opportunity_id", _S),
+        T.StructField("kind", _S),
+        T.StructField("booked_on", T.DateType()),
+        T.StructField("annual_amount", T.DecimalType(18, 2)),
+    ]
+)
+
+
+def read_exchange_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Reais paid for one US dollar, average per month."""
+    return spark.read.schema(EXCHANGE_RATES_SCHEMA).parquet(table_path(raw_dir, "exchange_rates"))
+
+
+def read_bookings(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Yearly value that the billing system booked for signed deals."""
+    return spark.read.schema(BOOKINGS_SCHEMA).parquet(table_path(raw_dir, "bookings"))
+
+
 def read_raw_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     """All four raw tables, keyed by their names."""
     return {name: read_raw(spark, raw_dir, name) for name in RAW_TABLES}

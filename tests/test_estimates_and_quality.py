@@ -70,12 +70,12 @@ def test_quantile_estimates_are_ranked_values(spark, sf01):
     from salesmart.operators.features import attribute_leads
 
     staged = attribute_leads(mart.stage_leads(spark, sf01)).select(
-        "sales_channel", "predicted_sales_with_owner_amount"
+        "sales_channel", "predicted_sales_amount"
     ).toPandas()
     got = analytics.approx_predicted_sales_quantiles(spark, sf01).collect()
     for r in got:
         values = sorted(v for v in staged.loc[staged.sales_channel == r["sales_channel"],
-                                               "predicted_sales_with_owner_amount"] if v is not None)
+                                               "predicted_sales_amount"] if v is not None)
         n = len(values)
         assert r["amount_rows"] == n
         assert r["p50"] <= r["p90"] <= r["p99"]
@@ -139,8 +139,8 @@ def test_quarantine_lists_exactly_the_unreadable_texts(spark, odd_dir):
         return bool(re.fullmatch(r"[0-9]*\.?[0-9]*", d)) and any(c.isdigit() for c in d) and d.count(".") <= 1 \
             and len(d.split(".")[0].lstrip("0")) <= 16
 
-    want = sum(1 for t in leads["predicted_sales_with_owner"].dropna() if not readable_amount(t))
-    n = got.where("source_column = 'predicted_sales_with_owner'").count()
+    want = sum(1 for t in leads[raw.PREDICTED_SALES].dropna() if not readable_amount(t))
+    n = got.where(F.col("source_column") == raw.PREDICTED_SALES).count()
     assert n == want
     assert got.where("raw_value is null").count() == 0
 
