@@ -27,7 +27,9 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 #: Frequent shingles that are put last in the order, which keeps prefixes rare. Any number gives the same links.
 FREQUENT_SHINGLES = 100_000
-_LOCAL_REPEATS = 4
+#: Documents that propose frequent shingles: one in so many, and so many of them for each shingle.
+_PROPOSING = 16
+_PROPOSALS = 3
 _COUNTED_SHINGLES = 4_000_000
 _MARK_BITS = 1024
 
@@ -45,29 +47,46 @@ def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray
     return sets
 
 
-def _frequent(docs: DataFrame) -> np.ndarray:
-    """The shingles that occur in most documents, by counts over all of them."""
+def _counts(docs: DataFrame, chosen: np.ndarray | None = None) -> DataFrame:
+    """Number of documents that hold each shingle, or each of the ``chosen`` ones (sorted)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
 
-        def repeated() -> pa.RecordBatch:
+        def counted() -> pa.RecordBatch:
             found, counts = np.unique(np.concatenate(held), return_counts=True)
-            often = counts >= _LOCAL_REPEATS
             held.clear()
-            return pa.RecordBatch.from_pydict({"shingle": found[often].view(np.int64), "docs": counts[often]})
+            return pa.RecordBatch.from_pydict({"shingle": found.view(np.int64), "docs": counts})
 
         for batch in batches:
             for piece in pieces(batch, "text"):
-                held += shingle_sets(piece["text"])
+                found = np.concatenate(shingle_sets(piece["text"]))
+                if chosen is not None:
+                    found = found[chosen[np.minimum(np.searchsorted(chosen, found), len(chosen) - 1)] == found]
+                held.append(found)
                 if sum(map(len, held)) >= _COUNTED_SHINGLES:
-                    yield repeated()
+                    yield counted()
         if held:
-            yield repeated()
+            yield counted()
 
-    counted = docs.select("text").mapInArrow(count, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    top = counted.orderBy(F.desc("docs"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toArrow()
-    return np.sort(top["shingle"].to_numpy().view(np.uint64))
+    return docs.select("text").mapInArrow(count, "shingle long, docs long").groupBy("shingle").agg(F.sum("docs").alias("docs"))
+
+
+def frequent_shingles(docs: DataFrame) -> np.ndarray:
+    """The shingles that most documents hold, by counts over all of them.
+
+    Counting every shingle would take more room than the texts. So one document
+    in 16, picked by a hash of its row, proposes shingles, and only those are
+    counted everywhere. The answer doesn't depend on how the rows are dealt out.
+    """
+    proposing = docs.where(F.pmod(row_key(), F.lit(_PROPOSING)) == 0)
+
+    def top(counts: DataFrame, number: int) -> np.ndarray:
+        best = counts.orderBy(F.desc("docs"), "shingle").limit(number).select("shingle").toArrow()
+        return np.sort(best["shingle"].to_numpy().view(np.uint64))
+
+    proposed = top(_counts(proposing).where(F.col("docs") >= _PROPOSALS), 2 * FREQUENT_SHINGLES)
+    return top(_counts(docs, proposed), FREQUENT_SHINGLES) if len(proposed) else proposed
 
 
 def _sets_with_prefix(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -146,7 +165,7 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     is read several times, so pass a stored table.
     """
     docs = docs.select("doc_id", "text")
-    summaries = _sets_with_prefix(docs, _frequent(docs)).withColumn("group", F.xxhash64("n_shingles", "prefix"))
+    summaries = _sets_with_prefix(docs, frequent_shingles(docs)).withColumn("group", F.xxhash64("n_shingles", "prefix"))
     rows = summaries.drop("prefix").checkpoint()
     sets = rows.where("n_shingles > 0").dropDuplicates(["set_id"]).drop("doc_id").checkpoint()
 
@@ -179,7 +198,7 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     differing = " + ".join(f"bit_count(x.fold_{i} ^ y.fold_{i})" for i in range(4))
     alike = F.expr(f"{100 + SIMILAR_PERCENT} * ({differing}) <= {100 - SIMILAR_PERCENT} * (x.size + y.size)")
     apart = open_rows.alias("x").join(open_rows.alias("y"), "shingle").where(F.expr("x.set_id < y.set_id and x.part <> y.part") & may_link & alike)
-    more = _verified(apart.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), sets, docs)
+    more = _verified(apart.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), sets, docs).checkpoint()
     parts = star_components(links.union(more))
 
     found = rows.join(parts, F.col("set_id") == F.col("node"), "left").select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("part"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow as pa
 
 from llm.conftest import prose
-from salesmart.llm.near_copies import keep_one_of_each, near_copy_components, shingle_sets
+from salesmart.llm.near_copies import frequent_shingles, keep_one_of_each, near_copy_components, shingle_sets
 
 
 def _shingles(text):
@@ -71,6 +71,17 @@ def test_links_among_sets_with_one_prefix_are_all_found(spark):
     assert sorted((tuple(r)[:3] for r in found.collect()), key=str) == expected
 
 
+def test_frequent_shingles_do_not_depend_on_partitions(spark):
+    """One line stands in every text, another in a third of them."""
+    common, other = prose(70, 12), prose(71, 12)
+    rows = [(i, f"{prose(100 + i, 15)} {common} {other if i % 3 == 0 else ''} {prose(900 + i, 5)}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [frequent_shingles(docs.repartition(n)).tolist() for n in (1, 20, 200)]
+    assert found[0] == found[1] == found[2]
+    assert set(shingle_sets(pa.array([common]))[0].tolist()) <= set(found[0])
+    assert len(found[0]) < 40
+
+
 def test_one_of_each_group_stays(odd_docs, no_docs):
     kept = keep_one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
