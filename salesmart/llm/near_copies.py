@@ -7,8 +7,8 @@ groups are compared through the shingles of their prefixes, and the distinct
 sets in them are then verified one by one.
 
 Only the connected groups of links are wanted, so a first pass compares the sets
-behind a shingle with one of them, and a second pass compares only sets that the
-first has not connected. A crowd of near copies then costs about as much as it has members.
+behind a shingle with one of them, a second pass with a few more, and a last pass
+compares only pairs that these have not connected. A crowd of near copies then costs about as much as it has members.
 """
 
 from __future__ import annotations
@@ -30,8 +30,11 @@ FREQUENT_SHINGLES = 100_000
 #: Documents that propose frequent shingles: one in so many, and so many of them for each shingle.
 _PROPOSING = 16
 _PROPOSALS = 3
-_COUNTED_SHINGLES = 4_000_000
+_COUNTED_SHINGLES = 1_000_000
 _MARK_BITS = 1024
+_FOLDS = 4
+#: Sets behind each shingle that the second pass compares with the others.
+_MORE_PIVOTS = 4
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -154,6 +157,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(first, "row_key_a").join(second, "row_key_b").select("a", "b", "text_a", "text_b").mapInArrow(_similar, "src long, dst long")
 
 
+def _still_apart(postings: DataFrame, parts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Postings of the shingles whose sets aren't all connected yet, with the part of each set.
+
+    A quarter of the marks, folded from all, comes along: it leaves few pairs that are not similar.
+    """
+    placed = postings.join(parts, F.col("set_id") == F.col("node"), "left").select(*postings.columns, F.coalesce("component", "set_id").alias("part"))
+    mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    folds = [F.expr(" ^ ".join(f"marks[{k}]" for k in range(i, _MARK_BITS // 64, _FOLDS))).alias(f"fold_{i}") for i in range(_FOLDS)]
+    return placed.join(mixed, "shingle", "left_semi").join(sets.select("set_id", *folds), "set_id").checkpoint()
+
+
 def near_copy_components(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles, component_id, row_key and part of every row of ``docs`` (doc_id, text).
 
@@ -189,16 +203,22 @@ def near_copy_components(docs: DataFrame) -> DataFrame:
     links = _verified(pairs.union(twins), sets, docs).checkpoint()
     parts = star_components(links)
 
-    # Second pass: pairs that are still apart.
-    placed = postings.join(parts, F.col("set_id") == F.col("node"), "left").select(*postings.columns, F.coalesce("component", "set_id").alias("part"))
-    mixed = placed.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    # A quarter of the marks, folded from all, leaves few pairs that are not similar.
-    folds = [F.expr(" ^ ".join(f"marks[{k}]" for k in range(i, _MARK_BITS // 64, 4))).alias(f"fold_{i}") for i in range(4)]
-    open_rows = placed.join(mixed, "shingle", "left_semi").join(sets.select("set_id", *folds), "set_id").checkpoint()
-    differing = " + ".join(f"bit_count(x.fold_{i} ^ y.fold_{i})" for i in range(4))
+    # Second pass: sets that are still apart, with a few more of the sets behind their shingle.
+    differing = " + ".join(f"bit_count(x.fold_{i} ^ y.fold_{i})" for i in range(_FOLDS))
     alike = F.expr(f"{100 + SIMILAR_PERCENT} * ({differing}) <= {100 - SIMILAR_PERCENT} * (x.size + y.size)")
-    apart = open_rows.alias("x").join(open_rows.alias("y"), "shingle").where(F.expr("x.set_id < y.set_id and x.part <> y.part") & may_link & alike)
-    more = _verified(apart.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), sets, docs).checkpoint()
+    apart = F.expr("x.part <> y.part") & may_link & alike
+    open_rows = _still_apart(postings, parts, sets)
+    chosen = F.array_distinct(F.array(*[F.min_by("set_id", F.xxhash64(F.lit(k), "set_id")) for k in range(_MORE_PIVOTS)]))
+    pivots = open_rows.groupBy("shingle").agg(chosen.alias("chosen")).select("shingle", F.explode("chosen").alias("set_id")).join(open_rows, ["shingle", "set_id"])
+    near = open_rows.alias("x").join(pivots.alias("y"), "shingle").where(apart)
+    pairs = near.select(F.expr("least(x.set_id, y.set_id)").alias("a"), F.expr("greatest(x.set_id, y.set_id)").alias("b"))
+    links = links.union(_verified(pairs, sets, docs)).checkpoint()
+    parts = star_components(links)
+
+    # Last pass: all pairs that are still apart.
+    open_rows = _still_apart(postings, parts, sets)
+    rest = open_rows.alias("x").join(open_rows.alias("y"), "shingle").where(F.expr("x.set_id < y.set_id") & apart)
+    more = _verified(rest.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), sets, docs).checkpoint()
     parts = star_components(links.union(more))
 
     found = rows.join(parts, F.col("set_id") == F.col("node"), "left").select("doc_id", "row_key", "n_shingles", F.coalesce("component", "set_id").alias("part"))
