@@ -22,6 +22,8 @@ from salesmart.llm.words import pieces, row_key
 DIMENSIONS = 1024
 MAX_LANGUAGES = 1000
 UNDETERMINED = "und"
+#: Texts are counted in pieces of this many bytes. Each of their letter triples takes a vector, so small pieces bound a task's memory.
+_PIECE_BYTES = 1 << 18
 #: One of so many parts of the labelled texts is held out to learn usual scores.
 _HELD_OUT_PARTS = 4
 #: Of the held-out texts of a language, this share may score below its bound.
@@ -84,7 +86,7 @@ def _triple_counts(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.
             counts[i] = np.bincount(column[start : end - 2], minlength=len(found))
     table = np.array([_letter_vector(int(c)) for c in alphabet], dtype=np.int8).reshape(-1, DIMENSIONS)
     vectors = np.roll(table, 2, axis=1)[found // size**2] * np.roll(table, 1, axis=1)[found // size % size] * table[found % size]
-    return counts.astype(np.float32), vectors.astype(np.float32), counts.any(axis=1)
+    return counts, vectors.astype(np.float32), counts.any(axis=1)
 
 
 def fit_profiles(labelled: DataFrame) -> Profiles:
@@ -98,7 +100,7 @@ def fit_profiles(labelled: DataFrame) -> Profiles:
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", _PIECE_BYTES):
                 counts, vectors, _ = _triple_counts(piece["text"].to_pylist())
                 names = np.array(piece["lang"].to_pylist(), dtype=object)
                 for name in set(names):
@@ -141,7 +143,7 @@ def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
+            for piece in pieces(batch, "text", _PIECE_BYTES):
                 counts, vectors, lettered = _triple_counts(piece["text"].to_pylist())
                 own = counts @ vectors
                 norms = np.linalg.norm(own, axis=1)
