@@ -2,9 +2,10 @@
 
 Documents are read as passages of two neighbouring blocks of words. A randomised
 singular value decomposition of the corpus' TF-IDF table gives each passage and
-each item a short vector; passages close to an item are candidates. A candidate
-is a leak if it holds most of the item's words in order and its answer, or nearly
-all of the words. Words are compared by their letters and digits only.
+each item a short vector. Passages that share rare words with an item and lie
+close to it are candidates. A candidate is a leak if it holds most of the item's
+words in order and its answer, or nearly all of the words. Words are compared by
+their letters and digits only.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ DIMENSIONS = 256
 #: An item is represented by so many of its words, those in the fewest blocks.
 ITEM_TERMS = 12
 LEAST_COSINE = 0.4
+#: Passages are compared with the items that they share so many of these words with.
+SHARED_TERMS = 2
 #: Share of an item's words that a leak holds in order.
 LEAST_SHARE = 0.6
 #: The last words of an item count as its answer; a leak holds them one after the other.
@@ -173,6 +176,29 @@ def _holds(text: np.ndarray, answer: np.ndarray) -> bool:
     return any((text[i : i + len(answer)] == answer).all() for i in starts)
 
 
+class _TermIndex:
+    """For each term, the items that have it."""
+
+    def __init__(self, items: Items):
+        terms = [np.unique(items.places(x)[1]) for x in items.words]
+        self.needed = np.minimum([len(x) for x in terms], SHARED_TERMS)
+        term, item = np.concatenate(terms), np.repeat(np.arange(len(terms)), [len(x) for x in terms])
+        order = np.argsort(term, kind="stable")
+        self.items, self.first = item[order], np.searchsorted(term[order], np.arange(len(items.terms) + 1))
+
+    def sharing(self, term: np.ndarray, block: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a passage (a block and the next one of its text) and an item that share enough terms."""
+        counts = self.first[term + 1] - self.first[term]
+        ends = np.cumsum(counts)
+        item = self.items[np.repeat(self.first[term] - (ends - counts), counts) + np.arange(counts.sum())]
+        block = np.repeat(block, counts)
+        second = np.flatnonzero((block > 0) & (text[block - 1] == text[block]))
+        size = len(self.needed)
+        pairs, shared = np.unique(np.r_[block * size + item, (block[second] - 1) * size + item[second]], return_counts=True)
+        pairs = pairs[shared >= self.needed[pairs % size]]
+        return pairs // size, pairs % size
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """doc_id, item_id, first_word, share and row_key of every item (item_id, text) found in a text of ``docs`` (doc_id, text).
 
@@ -190,6 +216,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     projection = fit_projection(docs, items, weights)
     targets = _item_vectors(items, projection)
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
+    index = _TermIndex(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,13 +225,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 words = _split(piece["text"])
                 known, term = items.places(words.hashes)
                 number, text = _blocks(words)
-                passages = _sums(projection[term], number[known], len(text))
+                block, item = index.sharing(term, number[known], text)
+                wanted_blocks = np.zeros(len(text) + 1, dtype=bool)
+                wanted_blocks[block] = wanted_blocks[block + 1] = True
+                chosen = wanted_blocks[number[known]]
+                passages = _sums(projection[term[chosen]], number[known][chosen], len(text))
                 joined = np.flatnonzero(text[1:] == text[:-1])
                 passages[joined] += passages[joined + 1]
-                norms = np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-9)
+                norms = np.maximum(np.linalg.norm(passages, axis=1), 1e-9)
+                close = np.einsum("ij,ij->i", passages[block], targets[item]) >= LEAST_COSINE * norms[block]
                 best: dict[tuple[int, int], tuple[float, int]] = {}
                 first_block = np.searchsorted(text, np.arange(len(piece)))
-                for block, item in np.argwhere(passages @ targets.T >= LEAST_COSINE * norms).tolist():
+                for block, item in zip(block[close].tolist(), item[close].tolist(), strict=True):
                     doc, wanted = int(text[block]), items.words[item]
                     start, end = words.first[doc], words.first[doc + 1]
                     at = start + (block - first_block[doc]) * BLOCK_WORDS

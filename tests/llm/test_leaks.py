@@ -44,3 +44,20 @@ def test_marks_and_a_changed_answer_hide_no_leak(spark):
     rows = [(i, f"{prose(30 + i, 60)} {x} {prose(40 + i, 20)}") for i, x in enumerate([marked, spaced, answer_changed, other_item])]
     found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(0, 0), (1, 1), (2, 2)}
+
+
+def test_most_paraphrases_are_found(spark):
+    """Every sixth word of 40 items is replaced, a word is dropped here and there, and the answer stays."""
+    import random
+
+    chance = random.Random(6)
+    items = [(i, prose(500 + i, chance.randint(20, 60))) for i in range(40)]
+    rows = []
+    for i, text in items:
+        words = text.split()
+        said = [w if k % 6 or k >= len(words) - 4 else f"new{k}" for k, w in enumerate(words) if k % 11 != 5 or k >= len(words) - 4]
+        rows.append((i, f"{prose(700 + i, chance.randint(0, 80))} {' '.join(said)} {prose(800 + i, 30)}"))
+    rows += [(100 + i, prose(900 + i, 300)) for i in range(60)]
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert found <= {(i, i) for i in range(40)}
+    assert len(found) >= 36
