@@ -23,7 +23,7 @@ DIMENSIONS = 1024
 MAX_LANGUAGES = 1000
 UNDETERMINED = "und"
 #: Texts are counted in pieces of this many bytes. Each of their letter triples takes a vector, so small pieces bound a task's memory.
-_PIECE_BYTES = 1 << 18
+_PIECE_BYTES = 1 << 19
 #: One of so many parts of the labelled texts is held out to learn usual scores.
 _HELD_OUT_PARTS = 4
 #: Of the held-out texts of a language, this share may score below its bound.

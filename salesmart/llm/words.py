@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Texts are handled in pieces of about this many bytes, which bounds a task's memory.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -63,7 +63,7 @@ def powers(base: np.uint64, size: int) -> np.ndarray:
         known = np.full(max(size, 1 << 16), base, dtype=np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)
-        if size <= 4 * PIECE_BYTES:  # tables for single huge texts are not kept
+        if size <= 16 * PIECE_BYTES:  # tables for single huge texts are not kept
             _powers[int(base)] = known
     return known
 
