@@ -26,8 +26,6 @@ DIMENSIONS = 256
 #: An item is represented by so many of its words, those in the fewest blocks.
 ITEM_TERMS = 12
 LEAST_COSINE = 0.4
-#: Passages are compared with the items that they share so many of these words with.
-SHARED_TERMS = 2
 #: Share of an item's words that a leak holds in order.
 LEAST_SHARE = 0.6
 #: The last words of an item count as its answer; a leak holds them one after the other.
@@ -177,11 +175,17 @@ def _holds(text: np.ndarray, answer: np.ndarray) -> bool:
 
 
 class _TermIndex:
-    """For each term, the items that have it."""
+    """For each term, the items that have it among their ``ITEM_TERMS`` heaviest.
 
-    def __init__(self, items: Items):
+    A leak holds ``LEAST_SHARE`` of an item's words, and one of its passages holds a whole
+    block of them. Half of the terms to be expected there are enough for a comparison.
+    """
+
+    def __init__(self, items: Items, weights: np.ndarray):
         terms = [np.unique(items.places(x)[1]) for x in items.words]
-        self.needed = np.minimum([len(x) for x in terms], SHARED_TERMS)
+        terms = [x[np.argsort(-weights[x], kind="stable")[:ITEM_TERMS]] for x in terms]
+        in_passage = [min(1, BLOCK_WORDS / len(x)) for x in items.words]
+        self.needed = np.maximum(1, np.array([len(x) for x in terms]) * in_passage * LEAST_SHARE / 2).astype(np.int64)
         term, item = np.concatenate(terms), np.repeat(np.arange(len(terms)), [len(x) for x in terms])
         order = np.argsort(term, kind="stable")
         self.items, self.first = item[order], np.searchsorted(term[order], np.arange(len(items.terms) + 1))
@@ -216,7 +220,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     projection = fit_projection(docs, items, weights)
     targets = _item_vectors(items, projection)
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-9)
-    index = _TermIndex(items)
+    index = _TermIndex(items, weights)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
