@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from salesmart.operators import funnel
-from salesmart.plans import mart
+from salesmart.plans import mart, primitives
 from salesmart.sources.store import materialize_full_refresh
 
 
@@ -34,3 +34,9 @@ def test_stored_fact_prunes_months(spark, sf001, scratch):
     plan = _plan(stored.where(funnel.in_period()))
     assert "PartitionFilters: [isnotnull(sourced_month" in plan
     assert dt.date(2024, 1, 1).isoformat() in plan
+
+
+def test_rows_are_sorted_on_every_column_with_nulls_last(spark, sf01):
+    rows = [tuple(r) for r in primitives.order_by_all(spark, sf01).collect()]
+    assert len(rows) > 1
+    assert rows == sorted(rows, key=lambda r: [(v is None, v if v is not None else 0) for v in r])
