@@ -126,14 +126,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     as one document, and rows that share only their id are ordered by a hash.
     ``docs`` is read more than once, so pass a stored table.
     """
-    # Both joins below read the same columns, so that the texts are shuffled once.
+    # All joins with the texts read the same columns, so that the texts are shuffled once.
     docs = docs.select("doc_id", "text", row_key().alias("row_key"))
-    copies = _later_copies(docs)
+    copies = _later_copies(docs).checkpoint()
 
-    anchors = docs.select("text", "row_key").mapInArrow(_anchors, "hash long, row_key long, place int, repeated boolean")
+    # Later copies go whole and start no window first, so nothing needs to be compared with them.
+    texts = docs.join(copies, "row_key", "left_anti").select("doc_id", "text", "row_key")
+    anchors = texts.mapInArrow(_anchors, "hash long, row_key long, place int, repeated boolean")
     alike = F.count(F.lit(1)).over(Window.partitionBy("hash"))
     anchors = anchors.withColumn("alike", alike).where("repeated or alike > 1")
-    around = anchors.groupBy("row_key").agg(F.collect_list("place").alias("places")).join(copies, "row_key", "left_anti")
+    around = anchors.groupBy("row_key").agg(F.collect_list("place").alias("places"))
 
     windows = docs.join(around, "row_key").select("doc_id", "text", "row_key", "places").mapInArrow(
         _windows, "hash long, doc_id long, row_key long, place int, repeated boolean"
