@@ -11,9 +11,8 @@ the month's totals) and from all opportunity rows seen so far; the result is
 that month's new version.  The current fact is the latest version of every
 month.
 
-Every batch is applied under its batch number through ``BatchLog``s, and a
-batch already committed is skipped, so a restart after a stop neither loses
-nor repeats a batch.
+Every batch is stored under its number, and applying the same batch again
+replaces what it stored, so a job that stopped midway just repeats its last batch.
 
 ``upsert_staged_leads`` merges a new raw lead export into the staged leads by
 lead id: the export's rows replace every stored row of the ids it holds.
@@ -27,28 +26,23 @@ from pyspark.sql import functions as F
 from salesmart.operators import staging
 from salesmart.operators.fact import FACT_COLUMNS, assemble_fact, lead_features
 from salesmart.sources.raw import LEADS_SCHEMA, OPPORTUNITIES_SCHEMA
-from salesmart.streaming.batchlog import BatchLog
+from salesmart.streaming.batches import read_batches, write_batch
 
 
 def _empty_schema(spark: SparkSession, transform, schema):
     return transform(spark.createDataFrame([], schema)).schema
 
 
-def _latest_month_version(fact: DataFrame) -> DataFrame:
-    latest = fact.groupBy("sourced_month").agg(F.max("batch").alias("_latest"))
-    on = fact["sourced_month"].eqNullSafe(latest["sourced_month"]) & (fact["batch"] == latest["_latest"])
-    return fact.join(F.broadcast(latest), on, "left_semi")
-
-
 class IncrementalFact:
     """Stored fact under ``root`` kept current batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str, adv_stg: DataFrame, sal_stg: DataFrame):
         self.spark = spark
+        self.root = root
         self.adv_stg = adv_stg
         self.sal_stg = sal_stg
-        feature_schema = _empty_schema(spark, lambda d: lead_features(staging.stage_leads(d)), LEADS_SCHEMA)
-        opp_schema = _empty_schema(spark, staging.clean_opportunities, OPPORTUNITIES_SCHEMA)
+        self.lead_schema = _empty_schema(spark, lambda d: lead_features(staging.stage_leads(d)), LEADS_SCHEMA)
+        self.opportunity_schema = _empty_schema(spark, staging.clean_opportunities, OPPORTUNITIES_SCHEMA)
         self.fact_schema = _empty_schema(
             spark,
             lambda d: assemble_fact(
@@ -59,48 +53,34 @@ class IncrementalFact:
             ),
             LEADS_SCHEMA,
         )
-        self.leads = BatchLog(spark, f"{root}/lead_features", feature_schema, partition_by="sourced_month")
-        self.opps = BatchLog(spark, f"{root}/opportunities", opp_schema)
-        self.fact = BatchLog(spark, f"{root}/fact", self.fact_schema, partition_by="sourced_month")
-
-    def apply(self, batch_id: int, raw_leads: DataFrame, raw_opportunities: DataFrame) -> bool:
-        """Add one batch of raw rows; False when the batch was applied before."""
-        if self.fact.is_committed(batch_id):
-            return False
+
+    def apply(self, batch_id: int, raw_leads: DataFrame, raw_opportunities: DataFrame) -> None:
+        """Add one batch of raw rows, or repeat it."""
         new_leads = lead_features(staging.stage_leads(raw_leads))
         new_opps = staging.clean_opportunities(raw_opportunities)
-        if not self.leads.is_committed(batch_id):
-            self.leads.append(new_leads, batch_id)
-        if not self.opps.is_committed(batch_id):
-            self.opps.append(new_opps, batch_id)
+        write_batch(new_leads, f"{self.root}/leads", batch_id, "sourced_month")
+        write_batch(new_opps, f"{self.root}/opportunities", batch_id)
 
-        all_leads = self.leads.read().drop("batch")
+        all_leads = read_batches(self.spark, f"{self.root}/leads", self.lead_schema).drop("batch")
         new_ids = new_opps.select(F.col("opportunity_id").alias("_oid")).where(F.col("_oid").isNotNull()).distinct()
         referencing = all_leads.join(new_ids, all_leads["converted_opportunity_id"] == new_ids["_oid"], "left_semi")
         touched = new_leads.select("sourced_month").union(referencing.select("sourced_month")).distinct()
         # Touched months are a handful of dates: a small driver-side list.
         months = [r[0] for r in touched.collect()]
         if not months:
-            self.fact.append(self.spark.createDataFrame([], self.fact_schema), batch_id)
-            return True
+            return
         dated = [m for m in months if m is not None]
         in_touched = F.col("sourced_month").isin(dated) if dated else F.lit(False)
         if len(dated) < len(months):
             in_touched = in_touched | F.col("sourced_month").isNull()
         subset = all_leads.where(in_touched)
-        opps_stg = self.opps.read().drop("batch").distinct()
-        self.fact.append(assemble_fact(subset, opps_stg, self.adv_stg, self.sal_stg), batch_id)
-        return True
-
-    def compact(self) -> None:
-        """Snapshot the logs so later reads skip every older batch folder."""
-        self.leads.compact(lambda rows: rows)
-        self.opps.compact(lambda rows: rows)
-        self.fact.compact(_latest_month_version)
+        opps_stg = read_batches(self.spark, f"{self.root}/opportunities", self.opportunity_schema).drop("batch").distinct()
+        fact = assemble_fact(subset, opps_stg, self.adv_stg, self.sal_stg)
+        write_batch(fact, f"{self.root}/fact", batch_id, "sourced_month")
 
     def current(self) -> DataFrame:
         """The latest stored version of every sourced month (null month included)."""
-        return _latest_month_version(self.fact.read()).select(*FACT_COLUMNS)
+        return read_batches(self.spark, f"{self.root}/fact", self.fact_schema, last_by="sourced_month").select(*FACT_COLUMNS)
 
 
 def upsert_staged_leads(existing_stg: DataFrame, new_raw_leads: DataFrame) -> DataFrame:

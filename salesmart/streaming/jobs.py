@@ -10,8 +10,8 @@ counts, and one row per distinct key for the deduplications.
 * ``stage_opportunities_stream``: streaming ``dropDuplicates`` over the 12
   cleaned columns into an exactly-once Parquet file sink.
 * ``funnel_counts_stream`` / ``daily_forms_stream``: streaming aggregates in
-  update mode; every micro-batch's changed rows go to a ``BatchLog``, and the
-  current result is the latest row per key.
+  update mode; every micro-batch's changed rows are stored, and the current
+  result is the latest row per key.
 * ``cac_allocation_stream``: each micro-batch appends its lead rows, then
   recomputes the shares of every month the batch touched from all rows of
   those months seen so far, and publishes them as that month's new version.
@@ -30,7 +30,7 @@ from salesmart.operators import staging
 from salesmart.operators.allocation import SHARE_TYPE, allocate, pool_table
 from salesmart.operators.features import attribute_leads
 from salesmart.sources.raw import LEADS, OPPORTUNITIES, OPPORTUNITIES_SCHEMA, read_raw_stream
-from salesmart.streaming.batchlog import BatchLog, latest_per_key
+from salesmart.streaming.batches import latest_per_key, read_batches, write_batch
 
 
 @dataclass
@@ -95,24 +95,17 @@ def funnel_counts_stream(
         F.count_if(F.col("connected_with_decision_maker") == F.lit(True)).alias("connected_rows"),
         F.count_if(F.col("status") == F.lit("Converted")).alias("converted_rows"),
     )
-    log = BatchLog(spark, f"{paths.output}/funnel_counts", FUNNEL_COUNT_SCHEMA)
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: log.append(df, batch_id))
+        .foreachBatch(lambda df, batch_id: write_batch(df, f"{paths.output}/funnel_counts", batch_id))
         .option("checkpointLocation", f"{paths.checkpoint}/funnel_counts")
     )
     return _run(writer, available_now)
 
 
 def funnel_counts_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    log = BatchLog(spark, f"{paths.output}/funnel_counts", FUNNEL_COUNT_SCHEMA)
-    return latest_per_key(log.read(), ["sales_channel", "sourced_month"])
-
-
-def compact_funnel_counts(spark: SparkSession, paths: StreamPaths) -> None:
-    """Snapshot the current counts so later reads skip the older update batches."""
-    keys = ["sales_channel", "sourced_month"]
-    BatchLog(spark, f"{paths.output}/funnel_counts", FUNNEL_COUNT_SCHEMA).compact(lambda rows: latest_per_key(rows, keys))
+    rows = read_batches(spark, f"{paths.output}/funnel_counts", FUNNEL_COUNT_SCHEMA)
+    return latest_per_key(rows, ["sales_channel", "sourced_month"])
 
 
 FORM_ROWS_SCHEMA = T.StructType(
@@ -146,31 +139,21 @@ def daily_forms_stream(
         .groupBy("form_submission_date")
         .agg(F.count(F.lit(1)).alias("distinct_leads"))
     )
-    rows_log = BatchLog(spark, f"{paths.output}/form_rows", FORM_ROWS_SCHEMA)
-    leads_log = BatchLog(spark, f"{paths.output}/form_leads", FORM_LEADS_SCHEMA)
     queries = []
-    for df, log, name in ((rows, rows_log, "form_rows"), (leads, leads_log, "form_leads")):
+    for df, name in ((rows, "form_rows"), (leads, "form_leads")):
         writer = (
             df.writeStream.outputMode("update")
-            .foreachBatch(lambda d, batch_id, log=log: log.append(d, batch_id))
+            .foreachBatch(lambda d, batch_id, name=name: write_batch(d, f"{paths.output}/{name}", batch_id))
             .option("checkpointLocation", f"{paths.checkpoint}/{name}")
         )
         queries.append(_run(writer, available_now))
     return queries
 
 
-def compact_daily_forms(spark: SparkSession, paths: StreamPaths) -> None:
-    """Snapshot the current day counts of both form queries."""
-    for name, schema in (("form_rows", FORM_ROWS_SCHEMA), ("form_leads", FORM_LEADS_SCHEMA)):
-        BatchLog(spark, f"{paths.output}/{name}", schema).compact(
-            lambda rows: latest_per_key(rows, ["form_submission_date"])
-        )
-
-
 def daily_forms_output(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = latest_per_key(BatchLog(spark, f"{paths.output}/form_rows", FORM_ROWS_SCHEMA).read(), ["form_submission_date"])
-    leads = latest_per_key(
-        BatchLog(spark, f"{paths.output}/form_leads", FORM_LEADS_SCHEMA).read(), ["form_submission_date"]
+    rows, leads = (
+        latest_per_key(read_batches(spark, f"{paths.output}/{name}", schema), ["form_submission_date"])
+        for name, schema in (("form_rows", FORM_ROWS_SCHEMA), ("form_leads", FORM_LEADS_SCHEMA))
     )
     joined = rows.join(leads, "form_submission_date", "left")
     return joined.select(
@@ -195,48 +178,37 @@ SHARE_SCHEMA = T.StructType(
 OUTPUT_COLUMNS = ("lead_id", "sales_channel", "sourced_month", "activity_score") + SHARE_COLUMNS
 
 
-def _latest_month_version(rows: DataFrame) -> DataFrame:
-    latest = rows.groupBy("sourced_month").agg(F.max("batch").alias("batch"))
-    return rows.join(F.broadcast(latest), ["sourced_month", "batch"], "left_semi")
-
-
 class CacAllocationState:
-    """Lead rows seen so far and the current shares of every month, as two batch logs."""
+    """Lead rows seen so far and the current shares of every month."""
 
     def __init__(self, spark: SparkSession, root: str, adv_stg: DataFrame, sal_stg: DataFrame):
         self.spark = spark
-        self.rows = BatchLog(spark, f"{root}/rows", ALLOCATION_ROW_SCHEMA, partition_by="sourced_month")
-        self.shares = BatchLog(spark, f"{root}/shares", SHARE_SCHEMA, partition_by="sourced_month")
+        self.root = root
         self.adv_stg = adv_stg
         self.sal_stg = sal_stg
 
+    def _rows(self) -> DataFrame:
+        return read_batches(self.spark, f"{self.root}/rows", ALLOCATION_ROW_SCHEMA).drop("batch")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add a micro-batch of attributed lead rows and re-spread its months."""
-        rows = batch.select(*[f.name for f in ALLOCATION_ROW_SCHEMA.fields])
-        self.rows.append(rows, batch_id)
+        rows = batch.select(*ALLOCATION_ROW_SCHEMA.names)
+        write_batch(rows, f"{self.root}/rows", batch_id, "sourced_month")
         # The months a batch touches are a handful of dates: a tiny driver-side list.
         months = [r[0] for r in rows.where(F.col("sourced_month").isNotNull()).select("sourced_month").distinct().collect()]
         if not months:
             return
-        seen = self.rows.read().where(F.col("sourced_month").isin(months))
+        seen = self._rows().where(F.col("sourced_month").isin(months))
         pools = F.broadcast(pool_table(seen, self.adv_stg, self.sal_stg))
-        self.shares.append(allocate(seen, pools), batch_id)
-
-    def compact(self) -> None:
-        """Snapshot the lead rows and each month's latest shares; later reads skip older batches."""
-        self.rows.compact(lambda rows: rows)
-        self.shares.compact(_latest_month_version)
+        shares = allocate(seen, pools).select(*[F.col(f.name).cast(f.dataType) for f in SHARE_SCHEMA.fields])
+        write_batch(shares, f"{self.root}/shares", batch_id, "sourced_month")
 
     def current(self) -> DataFrame:
-        """Shares of the latest version of every month, plus the month-less rows (always 0)."""
-        shares = self.shares.read()
-        latest = shares.groupBy("sourced_month").agg(F.max("batch").alias("batch"))
-        published = shares.join(F.broadcast(latest), ["sourced_month", "batch"], "left_semi")
+        """Shares last written for every month, plus the month-less rows (always 0)."""
+        shares = read_batches(self.spark, f"{self.root}/shares", SHARE_SCHEMA, last_by="sourced_month")
         zero = F.lit(0).cast(SHARE_TYPE)
-        no_month = self.rows.read().where(F.col("sourced_month").isNull()).select(
-            *[f.name for f in ALLOCATION_ROW_SCHEMA.fields], *[zero.alias(c) for c in SHARE_COLUMNS]
-        )
-        return published.select(*OUTPUT_COLUMNS).unionByName(no_month.select(*OUTPUT_COLUMNS))
+        no_month = self._rows().where(F.col("sourced_month").isNull()).withColumns({c: zero for c in SHARE_COLUMNS})
+        return shares.select(*OUTPUT_COLUMNS).unionByName(no_month.select(*OUTPUT_COLUMNS))
 
 
 def cac_allocation_stream(

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import types as T
+
 from salesmart.operators import staging
 from salesmart.operators.fact import build_fact
 from salesmart.operators.features import attribute_leads
 from salesmart.plans import analytics, mart
 from salesmart.sources import raw
 from salesmart.streaming import jobs
+from salesmart.streaming.batches import latest_per_key, read_batches, write_batch
 from salesmart.streaming.incremental import IncrementalFact, upsert_staged_leads
 
 
@@ -53,8 +56,6 @@ def test_funnel_and_form_counts_stream(spark, sf001, scratch):
         jobs.funnel_counts_stream(spark, src, paths, max_files=1).awaitTermination()
         for q in jobs.daily_forms_stream(spark, src, paths, max_files=1):
             q.awaitTermination()
-        jobs.compact_funnel_counts(spark, paths)
-        jobs.compact_daily_forms(spark, paths)
     leads = attribute_leads(mart.stage_leads(spark, sf001))
     want = leads.groupBy("sales_channel", "sourced_month").agg(
         {"*": "count"}
@@ -80,7 +81,6 @@ def test_cac_allocation_stream_equals_batch(spark, sf001, scratch):
     s = mart.staged_tables(spark, sf001)
     _write(splits[0], src)
     jobs.cac_allocation_stream(spark, src, paths, s.advertising, s.salary, max_files=1).awaitTermination()
-    jobs.CacAllocationState(spark, f"{paths.output}/cac_allocation", s.advertising, s.salary).compact()
     _write(splits[1], src)
     _write(splits[2], src)
     jobs.cac_allocation_stream(spark, src, paths, s.advertising, s.salary, max_files=1).awaitTermination()
@@ -88,16 +88,39 @@ def test_cac_allocation_stream_equals_batch(spark, sf001, scratch):
     _same_bag(got, analytics.cac_allocation(spark, sf001))
 
 
+def test_repeated_batch_replaces_its_rows(spark, scratch):
+    path, schema = os.path.join(scratch, "table"), T.StructType.fromDDL("k long, n long, month date")
+    assert read_batches(spark, path, schema).count() == 0
+    first, second = (spark.createDataFrame(rows, schema) for rows in ([(1, 1, None), (1, 1, None)], [(1, 2, None), (None, 3, None)]))
+    write_batch(first, path, 0, "month")
+    write_batch(second.limit(1), path, 1, "month")  # cut short
+    write_batch(second, path, 1, "month")
+    rows = read_batches(spark, path, schema)
+    assert sorted((r.batch, r.n) for r in rows.collect()) == [(0, 1), (0, 1), (1, 2), (1, 3)]
+    assert {(r.k, r.n) for r in latest_per_key(rows, ["k"]).collect()} == {(1, 2), (None, 3)}
+    assert sorted(r.n for r in read_batches(spark, path, schema, last_by="month").collect()) == [2, 3]
+
+
+def test_stream_repeats_a_batch_after_a_stop(spark, sf001, scratch):
+    src = os.path.join(scratch, "leads_in")
+    paths = jobs.StreamPaths(os.path.join(scratch, "ck"), os.path.join(scratch, "out"))
+    s = mart.staged_tables(spark, sf001)
+    _write(raw.read_raw(spark, sf001, raw.LEADS), src)
+    leads = attribute_leads(s.leads)
+    # Batch 0 was stored, but the stop came before the checkpoint knew of it.
+    jobs.CacAllocationState(spark, f"{paths.output}/cac_allocation", s.advertising, s.salary).apply(leads, 0)
+    jobs.cac_allocation_stream(spark, src, paths, s.advertising, s.salary).awaitTermination()
+    _same_bag(jobs.cac_allocation_output(spark, paths, s.advertising, s.salary), analytics.cac_allocation(spark, sf001))
+
+
 def test_incremental_fact_equals_full_build(spark, sf001, scratch):
     s = mart.staged_tables(spark, sf001)
     leads = raw.read_raw(spark, sf001, raw.LEADS).randomSplit([0.5, 0.3, 0.2], seed=2)
     opps = raw.read_raw(spark, sf001, raw.OPPORTUNITIES).randomSplit([0.4, 0.4, 0.2], seed=3)
     job = IncrementalFact(spark, os.path.join(scratch, "inc"), s.advertising, s.salary)
     for i, (l, o) in enumerate(zip(leads, opps)):
-        assert job.apply(i, l.checkpoint(), o.checkpoint())
-        if i == 1:
-            job.compact()  # later reads start from the snapshot; batch 2 still applies on top
-    assert not job.apply(1, leads[1], opps[1])  # an applied batch is never applied twice
+        job.apply(i, l.checkpoint(), o.checkpoint())
+    job.apply(2, leads[2], opps[2])  # a job that stopped midway repeats its last batch
     cols = ["lead_id", "sales_channel", "sourced_month", "opportunity_id", "stage_name", "annual_account_value",
             "advertising_cac", "inbound_salary_cac", "outbound_salary_cac", "total_cac"]
     full = build_fact(s.leads, s.opportunities, s.advertising, s.salary).select(*cols)
