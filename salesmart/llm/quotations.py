@@ -52,7 +52,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     rows = messages.select("conv_id", "turn", "role", "text")
     blocks = rows.where("conv_id is not null and turn is not null").select("conv_id", "turn", F.explode(_blocks(F.col("text"))).alias("block"))
     passages = F.array_distinct(F.concat(F.split("block", _SENTENCE_END), F.split("block", "\n")))
-    passages = blocks.select("conv_id", "turn", _level(F.col("block")).alias("level"), F.explode(passages).alias("passage"))
+    # Levels are read before the passages become rows, so that no row carries its whole block.
+    passages = blocks.select("conv_id", "turn", _level(F.col("block")).alias("level"), passages.alias("passages"))
+    passages = passages.select("conv_id", "turn", "level", F.explode("passages").alias("passage"))
     passages = passages.withColumn("passage", F.lower(F.regexp_replace("passage", r"[^\p{L}\p{N}]+", ""))).where("passage != ''")
     passages = passages.select("conv_id", "turn", "level", F.xxhash64("passage").alias("passage"), F.length("passage").alias("letters")).distinct()
 
