@@ -7,13 +7,18 @@ large share of the rows is reduced inside every task before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.lists import normalized_name
 
+_COUNTED_BATCHES = 20  # Arrow batches whose equal values are counted together
+
 
 def find_duplicate_keys(df: DataFrame, keys: list[str] | tuple[str, ...], count_name: str = "n") -> DataFrame:
     """Key values held by more than one row (null is a value), with their row counts."""
@@ -39,23 +44,25 @@ def audit_primary_keys(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Rows, nulls, exact distinct values and blank texts of every column.
 
-    The table is unpivoted to (column, value-as-text) and counted per distinct
-    value with map-side combining; a second small aggregate per column gives
-    the profile.  Text values are compared exactly as stored.
+    Equal values are counted within a few batches of rows at a time, so that a
+    task's memory doesn't grow with its rows, and then over all rows; a second
+    small aggregate per column gives the profile.  Text values are compared
+    exactly as stored.
     """
     text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
-    names = df.columns
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for c in names
-                ]
-            )
-        ).alias("_cv")
-    ).select("_cv.column_name", "_cv.value")
-    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _COUNTED_BATCHES):
+            table = pa.Table.from_batches(some)
+            for name in table.column_names:
+                found = table[name].combine_chunks().value_counts()
+                yield pa.RecordBatch.from_pydict(
+                    {"column_name": pa.repeat(name, len(found)), "value": found.field("values"), "_n": found.field("counts")}
+                )
+
+    texts = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    counted = texts.mapInArrow(count_values, "column_name string, value string, _n long")
+    per_value = counted.repartition("column_name", "value").groupBy("column_name", "value").agg(F.sum("_n").alias("_n"))
     blank = F.regexp_replace(F.col("value"), r"(?U)^\s+|\s+$", "") == F.lit("")
     profile = per_value.groupBy("column_name").agg(
         F.sum("_n").cast("long").alias("row_count"),

@@ -167,3 +167,13 @@ def test_models_meet_quality_on_hold_out(spark, sf01):
     i = impute_predicted_sales(with_list_segments(attribute_leads(mart.stage_leads(spark, sf01))))
     assert i.holdout_median_abs_error <= 0.97 * i.baseline_median_abs_error
     assert i.imputed.where("imputed_amount < 0").count() == 0
+
+
+def test_profile_holds_few_values_at_a_time(spark):
+    from salesmart.operators.quality import profile_columns
+
+    table = spark.range(0, 300_000, 1, 2).select(F.when(F.col("id") % 3 > 0, F.col("id") % 150_000).alias("n"), F.lit(" ").alias("t"))
+    profile = profile_columns(table)
+    assert {tuple(r) for r in profile.collect()} == {("n", 300_000, 100_000, 100_000, None), ("t", 300_000, 0, 1, 300_000)}
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("RepartitionByExpression"):]
