@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.plans import mart
-from salesmart.sources.store import materialize_full_refresh, new_version_path, read_stored
+from salesmart.sources.store import current_version, materialize_full_refresh, new_version_path, read_stored
 
 
 def test_second_refresh_replaces_the_first(spark, scratch):
@@ -35,3 +38,10 @@ def test_mart_is_read_and_reported_from_its_stored_fact(spark, sf001):
     assert sorted(map(tuple, channel.collect())) == sorted(map(tuple, mart.report_channel_return(spark, sf001).collect()))
     plan = later.table("channel_return_v")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(sourced_month" in plan
+
+
+def test_stored_hashes_take_half_their_length(spark, scratch):
+    table = spark.range(0, 50_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("key"))
+    materialize_full_refresh(table, "hashes", scratch)
+    files = Path(current_version(spark, scratch, "hashes")).glob("*.parquet")
+    assert sum(f.stat().st_size for f in files) < 0.65 * 50_000 * 64
