@@ -73,3 +73,13 @@ def test_scores_count_exactly(odd_docs, no_docs):
         assert row[:3] == wanted[:3] and row[3] == pytest.approx(wanted[3])
     assert {r.train_tokens for r in found} == {total}
     assert pitman_yor.score_texts(no_docs, trains).count() == 0
+
+
+def test_context_prices_are_averaged_over_seatings(spark):
+    """One seating gives a context with two customers of one word few prices; a mean of several has more."""
+    runs = [(1, 1000 + i, 2000 + i, 1) for i in range(400) for _ in range(2)]
+    table = spark.createDataFrame(runs, "w0 long, w1 long, w2 long, trains long")
+    words = spark.createDataFrame([(1, bytearray(b"word"))], "hash long, word binary")
+    prices = [r.chance for r in pitman_yor._price_runs(table, words).collect()]
+    assert len(prices) == 400 and all(0 < x < 1 for x in prices)
+    assert len({round(x, 9) for x in prices}) > 3
