@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,7 +52,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     text_cols = {f.name for f in df.schema.fields if f.dataType.simpleString() == "string"}
 
     def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched(batches, _COUNTED_BATCHES):
+        while some := list(islice(batches, _COUNTED_BATCHES)):
             table = pa.Table.from_batches(some)
             for name in table.column_names:
                 found = table[name].combine_chunks().value_counts()
