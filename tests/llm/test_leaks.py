@@ -61,3 +61,22 @@ def test_most_paraphrases_are_found(spark):
     found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
     assert found <= {(i, i) for i in range(40)}
     assert len(found) >= 36
+
+
+def test_leaks_without_the_rare_words_are_found(spark):
+    """Items of 50 words whose 14 rarest ones are all replaced; the others and the answer stay."""
+    import random
+
+    chance = random.Random(8)
+    common = sorted(set(prose(60, 150).split()))
+    items, rows = [], [(1000 + i, " ".join(chance.choices(common, k=200))) for i in range(100)]
+    for i in range(10):
+        words = chance.choices(common, k=50)
+        rare = chance.sample(range(46), 14)
+        items.append((i, " ".join(f"rare{i}x{k}" if k in rare else w for k, w in enumerate(words))))
+        said = " ".join(f"other{i}x{k}" if k in rare else w for k, w in enumerate(words))
+        rows.append((i, f"{prose(70 + i, 60)} {said} {prose(90 + i, 30)}"))
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.share for r in find_leaks(docs, benchmark).collect()}
+    assert set(found) == {(i, i) for i in range(10)}
+    assert all(share >= 0.72 for share in found.values())
