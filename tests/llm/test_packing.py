@@ -38,6 +38,18 @@ def test_words_with_marks_and_special_strings():
     assert [x.tolist() for x in tokenizer.encode(pa.array(texts))] == expected
 
 
+def test_words_learned_over_several_batches(monkeypatch):
+    """Known words keep their ids while others are added, and after all were forgotten."""
+    import pyarrow as pa
+
+    monkeypatch.setattr(packing, "_KNOWN_WORDS", 30_000)
+    tokenizer, plain = packing.WordTokenizer(packing.tokenizer_file()), Tokenizer.from_file(packing.tokenizer_file())
+    for first in range(0, 40_000, 8_000):
+        texts = [" ".join(f"{'w' if k % 50 else '|'}{k:05d}x" for k in range(start, start + 1_000)) for start in range(max(0, first - 2_000), first + 8_000, 1_000)]
+        expected = [x.ids for x in plain.encode_batch(texts, add_special_tokens=False)]
+        assert [x.tolist() for x in tokenizer.encode(pa.array(texts))] == expected
+
+
 def test_best_fit_uses_the_smallest_gap():
     places = packing.best_fit({6: 1, 7: 1, 3: 1, 4: 1}, 10)
     assert len({row[3] for row in places.tolist()}) == 2  # 7 with 3 and 6 with 4
