@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from salesmart.operators.graph import star_components
 
 
@@ -31,3 +33,12 @@ def test_chain_hub_and_cycles(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r["node"]: r["component"] for r in star_components(df).collect()}
     assert got == _union_find([(a, b) for a, b in edges])
+
+
+def test_stars_need_no_round(spark):
+    """Edges that already point at the smallest node of each component are stored once, and no round follows."""
+    stored = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = len(list(stored.iterdir()))
+    got = star_components(spark.createDataFrame([(i, i % 3) for i in range(60)], "src long, dst long"))
+    assert {r["node"]: r["component"] for r in got.collect()} == {i: i % 3 for i in range(60)}
+    assert len(list(stored.iterdir())) == before + 1
