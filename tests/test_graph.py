@@ -42,3 +42,18 @@ def test_stars_need_no_round(spark):
     got = star_components(spark.createDataFrame([(i, i % 3) for i in range(60)], "src long, dst long"))
     assert {r["node"]: r["component"] for r in got.collect()} == {i: i % 3 for i in range(60)}
     assert len(list(stored.iterdir())) == before + 1
+
+
+def test_few_edges_take_few_tasks(spark):
+    """A round's tasks follow its edges, not the session's partitions; each task would write files of its own."""
+    stored = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(stored.iterdir())
+    kept = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r["node"]: r["component"] for r in star_components(spark.range(40).selectExpr("id AS src", "id + 1 AS dst")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", kept)
+    assert got == dict.fromkeys(range(41), 0)
+    rounds = sorted(set(stored.iterdir()) - before, key=lambda x: int(x.name.removeprefix("rdd-")))[1:]
+    assert rounds and all(len(list(x.glob("part-*"))) == 1 for x in rounds)
